@@ -20,10 +20,14 @@ from snapdeck.operators.payloads import (
     FETCH_COLUMNS, choose_latest, parse_payloads, response_summary, standing_rows, usable)
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count, violations_from_summary
 from snapdeck.session import apply_job_conf, work_folder
-from snapdeck.sources.tables import exists, overwrite_partitions, read_raw, stage
+from snapdeck.sources.tables import exists, overwrite_partitions, read_or_empty, read_raw, stage
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
 
 RAW_PARTITION = "snapshot_day"
+VIOLATION_SCHEMA = "snapshot_name string, position int, rule string, column_name string, snapshot_date date"
+QUARANTINE_SCHEMA = (
+    "fetch_id bigint, competition_id bigint, fetched_at timestamp_ntz, status_code int, "
+    "reason string, snapshot_date date")
 
 
 @dataclass
@@ -99,8 +103,8 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, competitions: Data
                  os.path.join(work, "rows"))
     if not rows.isEmpty():
         replace_snapshots(spark, rows, raw_path, work)
-    return IngestResult(rows, spark.read.parquet(violations_path),
-                        spark.read.parquet(quarantine_path))
+    return IngestResult(rows, read_or_empty(spark, violations_path, VIOLATION_SCHEMA),
+                        read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA))
 
 
 def read_raw_store(spark: SparkSession, raw_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("snapdeck.operators", "snapdeck.plans")
+SQL_PACKAGES = ("snapdeck.operators", "snapdeck.plans", "snapdeck.streaming")
 
 
 def reference_sql() -> dict[str, str]:
