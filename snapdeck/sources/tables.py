@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,9 +50,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType,
                   columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read a stored table, or an empty typed table when it was never written."""
+    df = None
     if exists(spark, path):
-        df = spark.read.parquet(path)
-    else:
+        try:
+            df = spark.read.parquet(path)
+        except AnalysisException as err:
+            # A write of no rows leaves a folder without data files.
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+    if df is None:
         df = spark.createDataFrame([], schema)
     if columns:
         df = df.select(*columns)
