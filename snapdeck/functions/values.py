@@ -12,6 +12,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluated_once(expr: Column) -> Column:
+    """Wrap an expensive expression so that Spark evaluates it once per row.
+
+    The optimizer may copy an aliased expression into every filter and
+    projection that reads the alias.  A one-element ``explode`` is a generator,
+    and predicates on a generator's output are never pushed below it, so the
+    expression stays in one place.  Use it as the only generator of a select.
+    """
+    return F.explode(F.array(expr))
+
+
 def is_missing(c) -> Column:
     """NULL or NaN: both count as a missing measure."""
     c = _col(c)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from snapdeck import spec
 from snapdeck.functions.names import competition_code
-from snapdeck.functions.values import svg_data_uri
+from snapdeck.functions.values import evaluated_once, svg_data_uri
+from snapdeck.operators.payloads import spread
 from snapdeck.operators.catalog import competition_keys
 from snapdeck.spec import MAX_URI_LENGTH, SNAPSHOT_PREFIX
 
@@ -24,10 +25,11 @@ VARIANT_LETTER = {"light": "l", "dark": "d"}
 VARIANTS = ("light", "dark")
 
 
-def logo_asset_index(assets: DataFrame) -> DataFrame:
-    """One row per logo file: competition, team code, variant and the file text."""
+def logo_files(assets: DataFrame) -> DataFrame:
+    """Logo files with their parsed path parts; a file listed twice appears twice."""
     path = F.col("path")
-    parts = assets.dropDuplicates(["path"]).select(
+    parts = assets.select(
+        "path",
         F.regexp_extract(path, LOGO_PATH, 1).alias("competition_code"),
         F.regexp_extract(path, LOGO_PATH, 3).alias("code"),
         F.regexp_extract(path, LOGO_PATH, 2).alias("variant"),
@@ -38,20 +40,38 @@ def logo_asset_index(assets: DataFrame) -> DataFrame:
     for variant, letter in VARIANT_LETTER.items():
         letter_ok = letter_ok | ((F.col("variant") == variant) & (F.col("letter") == letter))
     return (parts.filter(F.col("is_logo") & letter_ok)
-                 .select("competition_code", "code", "variant", "svg"))
+                 .select("path", "competition_code", "code", "variant", "svg"))
+
+
+def logo_asset_index(assets: DataFrame) -> DataFrame:
+    """One row per logo file: competition, team code, variant and the file text."""
+    return (logo_files(assets).dropDuplicates(["path"])
+            .select("competition_code", "code", "variant", "svg"))
+
+
+def _encoded(assets: DataFrame) -> DataFrame:
+    """Logo files with their data URI, encoded once per file row."""
+    files = spread(logo_files(assets))
+    return (files.select("path", "competition_code", "code", "variant",
+                         evaluated_once(svg_data_uri(F.col("svg"))).alias("uri"))
+                 .withColumn("uri_length", F.length("uri").cast("int")))
 
 
 def logo_data_uris(assets: DataFrame) -> DataFrame:
     """Every logo as an inline data URI, with its length in characters."""
-    idx = logo_asset_index(assets)
-    uri = svg_data_uri(F.col("svg"))
-    return (idx.select("competition_code", "code", "variant", uri.alias("uri"))
-               .withColumn("uri_length", F.length("uri").cast("int")))
+    return (_encoded(assets).dropDuplicates(["path"])
+            .select("competition_code", "code", "variant", "uri", "uri_length"))
 
 
 def oversized_logo_uris(assets: DataFrame, limit: int = MAX_URI_LENGTH) -> DataFrame:
-    """Logos whose data URI exceeds the report's text limit (the limit itself is accepted)."""
-    return (logo_data_uris(assets).filter(F.col("uri_length") > limit)
+    """Logos whose data URI exceeds the report's text limit (the limit itself is accepted).
+
+    Long URIs are reported with their length, never cut short; only the small
+    columns travel through the duplicate removal.
+    """
+    return (_encoded(assets).filter(F.col("uri_length") > limit)
+            .select("path", "competition_code", "code", "variant", "uri_length")
+            .dropDuplicates(["path"])
             .select("competition_code", "code", "variant", "uri_length"))
 
 
