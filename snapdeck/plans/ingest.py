@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapdeck import spec
 from snapdeck.operators.payloads import (
-    FETCH_COLUMNS, choose_latest, parse_payloads, response_summary, standing_rows, usable)
+    FETCH_COLUMNS, chosen_responses, response_rows, response_table)
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count, violations_from_summary
 from snapdeck.session import apply_job_conf, work_folder
 from snapdeck.sources.tables import exists, overwrite_partitions, read_or_empty, read_raw, stage
@@ -61,45 +61,35 @@ def replace_snapshots(spark: SparkSession, rows: DataFrame, raw_path: str, work:
     overwrite_partitions(staged, raw_path, RAW_PARTITION, ("snapshot_name", spec.TEAM))
 
 
-def chosen_responses(payloads: DataFrame, competitions: DataFrame,
-                     rules: IngestRules = DEFAULT_RULES,
-                     prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """Per snapshot, the newest usable response with its check counts."""
-    return choose_latest(response_summary(parse_payloads(payloads), competitions, rules, prefix))
-
-
-def ingested_rows(payloads: DataFrame, competitions: DataFrame, passing: DataFrame,
-                  prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """Raw rows of the given passing responses (``passing`` has their ``fetch_id``)."""
-    parsed = usable(parse_payloads(payloads)).join(passing.select("fetch_id"), "fetch_id",
-                                                   "left_semi")
-    rows = standing_rows(parsed, competitions, prefix)
-    return (rows.dropDuplicates(["fetch_id", "group_index", "entry_index"])
-                .select(*spec.RAW_COLUMNS))
-
-
 def passing_filter(chosen: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
-    """Chosen responses that break no ingest rule."""
-    return chosen.filter(broken_rule_count(chosen, rules) == 0)
+    """Chosen responses of a known competition that break no ingest rule."""
+    return chosen.filter(F.col("snapshot_name").isNotNull()
+                         & (broken_rule_count(chosen, rules) == 0))
 
 
 def ingest_payloads(spark: SparkSession, payloads: DataFrame, competitions: DataFrame,
                     raw_path: str, quarantine_path: str, violations_path: str,
                     rules: IngestRules = DEFAULT_RULES,
                     prefix: str = SNAPSHOT_PREFIX) -> IngestResult:
-    """Flatten, check and write the newest usable response of every snapshot."""
+    """Flatten, check and write the newest usable response of every snapshot.
+
+    Every body is parsed once: the compact response table (reason, entries,
+    check counts) is staged, and quarantine, choice, violations and rows are
+    all read from it.
+    """
     apply_job_conf(spark)
     work = work_folder(spark, "ingest")
-    errors = (parse_payloads(payloads).filter(F.col("reason").isNotNull())
+    responses = stage(response_table(payloads, competitions, rules, prefix),
+                      os.path.join(work, "responses"))
+    errors = (responses.filter(F.col("reason").isNotNull())
               .select(*FETCH_COLUMNS, "reason").dropDuplicates(["fetch_id"]))
     overwrite_partitions(errors, quarantine_path, "snapshot_date")
-    chosen = stage(chosen_responses(payloads, competitions, rules, prefix),
+    chosen = stage(chosen_responses(payloads, competitions, rules, prefix, responses=responses),
                    os.path.join(work, "chosen"))
     violations = violations_from_summary(chosen, rules).join(
         chosen.select("snapshot_name", "snapshot_date"), "snapshot_name")
     overwrite_partitions(violations, violations_path, "snapshot_date")
-    passing = passing_filter(chosen, rules)
-    rows = stage(ingested_rows(payloads, competitions, passing, prefix),
+    rows = stage(response_rows(passing_filter(chosen, rules)).select(*spec.RAW_COLUMNS),
                  os.path.join(work, "rows"))
     if not rows.isEmpty():
         replace_snapshots(spark, rows, raw_path, work)

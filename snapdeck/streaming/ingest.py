@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdeck import spec
-from snapdeck.operators.payloads import FETCH_COLUMNS, choose_latest, parse_payloads, response_summary
+from snapdeck.operators.payloads import FETCH_COLUMNS, choose_latest, response_rows, response_table
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count
-from snapdeck.plans.ingest import ingested_rows, replace_snapshots
+from snapdeck.plans.ingest import replace_snapshots
 from snapdeck.session import apply_job_conf, work_folder
 from snapdeck.sources.tables import exists, overwrite_partitions, stage
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
@@ -31,21 +31,21 @@ KEPT_SCHEMA = "competition_id bigint, snapshot_date date, fetched_at timestamp_n
 def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competitions: DataFrame,
                  raw_path: str, kept_path: str, quarantine_path: str,
                  rules: IngestRules = DEFAULT_RULES, prefix: str = SNAPSHOT_PREFIX) -> None:
-    """Process one micro-batch of responses."""
+    """Process one micro-batch of responses (each body parsed once, then staged)."""
     work = work_folder(spark, f"stream-ingest-{epoch_id}")
-    batch = stage(batch, os.path.join(work, "batch"))
-    parsed = parse_payloads(batch)
-    summary = response_summary(parsed, competitions, rules, prefix)
-    broken = broken_rule_count(summary, rules)
-    unusable = parsed.filter(F.col("reason").isNotNull()).select(*FETCH_COLUMNS, "reason")
-    failing = summary.filter(broken > 0).select(*FETCH_COLUMNS, F.lit("failed_checks").alias("reason"))
-    quarantine = (unusable.unionByName(failing).dropDuplicates(["fetch_id"])
+    responses = stage(response_table(batch, competitions, rules, prefix),
+                      os.path.join(work, "responses"))
+    broken = broken_rule_count(responses, rules)
+    usable_row = F.col("reason").isNull()
+    passes = usable_row & F.col("snapshot_name").isNotNull() & (broken == 0)
+    quarantine = (responses.filter(~passes)
+                  .select(*FETCH_COLUMNS,
+                          F.coalesce("reason", F.lit("failed_checks")).alias("reason"))
+                  .dropDuplicates(["fetch_id"])
                   .withColumn("epoch", F.lit(epoch_id)))
     overwrite_partitions(quarantine, quarantine_path, "epoch")
 
-    passing = summary.filter(broken == 0).select(
-        "competition_id", "snapshot_date", "fetched_at", "fetch_id")
-    best = choose_latest(passing)
+    best = choose_latest(responses.filter(passes))
     if exists(spark, kept_path):
         kept = spark.read.parquet(kept_path).select(
             "competition_id", "snapshot_date",
@@ -59,18 +59,18 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competiti
     newer = stage(newer, os.path.join(work, "newer"))
     if newer.isEmpty():
         return
-    rows = stage(ingested_rows(batch, competitions, newer, prefix), os.path.join(work, "rows"))
-    if not rows.isEmpty():
-        replace_snapshots(spark, rows, raw_path, work)
+    rows = response_rows(newer).select(*spec.RAW_COLUMNS)
+    replace_snapshots(spark, rows, raw_path, work)
+    versions = newer.select("competition_id", "snapshot_date", "fetched_at", "fetch_id")
     if exists(spark, kept_path):
-        days = newer.select("snapshot_date").distinct()
+        days = versions.select("snapshot_date").distinct()
         old = (spark.read.parquet(kept_path).join(days, "snapshot_date", "left_semi")
-               .join(newer.select("competition_id", "snapshot_date"),
+               .join(versions.select("competition_id", "snapshot_date"),
                      ["competition_id", "snapshot_date"], "left_anti")
-               .select("competition_id", "snapshot_date", "fetched_at", "fetch_id"))
-        content = old.unionByName(newer.select(*old.columns))
+               .select(*versions.columns))
+        content = old.unionByName(versions)
     else:
-        content = newer.select("competition_id", "snapshot_date", "fetched_at", "fetch_id")
+        content = versions
     content = stage(content, os.path.join(work, "kept"))
     overwrite_partitions(content, kept_path, "snapshot_date")
 
