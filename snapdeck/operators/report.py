@@ -209,10 +209,13 @@ def winpct_diverging_scores(fact: DataFrame, slicers: Slicers = NO_SLICERS,
     At or below ``low`` the score is -1; between ``low`` and ``mid`` it rises
     linearly to 0; above ``mid`` it scales to 1 at the competition's greatest sum.
     """
-    scatter = standings_scatter_latest_load(fact, slicers, prefix)
-    s = F.coalesce(F.col("WinPct"), F.lit(0.0))
-    hi = F.max(s).over(Window.partitionBy("competition_code"))
-    with_hi = scatter.select("competition_code", spec.TEAM, s.alias("pct_sum"), hi.alias("hi"))
+    scatter = (standings_scatter_latest_load(fact, slicers, prefix)
+               .select("competition_code", spec.TEAM,
+                       F.coalesce(F.col("WinPct"), F.lit(0.0)).alias("pct_sum")))
+    # The greatest sum per competition is aggregated and joined back (one row per
+    # competition), so a competition with a huge entrant list never sits in one task.
+    highest = scatter.groupBy("competition_code").agg(F.max("pct_sum").alias("hi"))
+    with_hi = scatter.join(highest, "competition_code")
     p = F.col("pct_sum")
     score = (F.when(p <= low, F.lit(-1.0))
               .when(p < mid, (p - mid) / F.lit(round(mid - low, 12)))
