@@ -127,6 +127,19 @@ def standings_with_team_logos(fact: DataFrame, team_codes: DataFrame,
                  .select(*spec.FACT_COLUMNS, "TeamCode"))
 
 
+def enrich_with_dimension(fact: DataFrame, dimension: DataFrame,
+                          prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Fact rows with their team's code and logo URIs from the dimension (exact team match).
+
+    The dimension has one row per (competition, team), so the left join keeps
+    exactly the fact's rows; unmatched teams get NULLs.
+    """
+    keyed = fact.withColumn("competition_code", competition_code("snapshot_name", prefix))
+    dim = dimension.select("competition_code", spec.TEAM, "TeamCode", "LogoUrl", "LogoUrlDark")
+    return (keyed.join(dim, ["competition_code", spec.TEAM], "left")
+                 .select(*spec.FACT_COLUMNS, "TeamCode", "LogoUrl", "LogoUrlDark"))
+
+
 def unmatched_fact_teams(fact: DataFrame, team_codes: DataFrame,
                          prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """Fact teams that the map does not name exactly, with their fact row counts."""
