@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, for tests that compare a Spark result with DuckDB.
+"""Expected results of the queries as DuckDB SQL, for tests that compare a Spark result with DuckDB.
 
 Each ``.sql`` file sits in a ``sql`` folder beside the module of its query and
 is written for DuckDB with every source table registered as a view under its
@@ -12,7 +12,7 @@ from importlib import resources
 SQL_PACKAGES = ("snapdeck.operators", "snapdeck.plans", "snapdeck.streaming")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has one."""
     out: dict[str, str] = {}
     for package in SQL_PACKAGES:

@@ -174,7 +174,7 @@ def build_team_dimension(team_codes: DataFrame, assets: DataFrame, competitions:
         F.count_if(F.col("uri_light").isNull() | F.col("uri_dark").isNull()).alias("missing_logos"),
         F.count_if(F.coalesce(too_long, F.lit(False))).alias("long_uris"))
     expected = competition_keys(competitions).select("competition_code", "expected_teams")
-    judged = checks.join(expected, "competition_code", "full_outer")
+    graded = checks.join(expected, "competition_code", "full_outer")
     failed = F.filter(F.array(
         F.when(F.col("expected_teams").isNull(), F.lit("unknown_competition")),
         F.when(F.coalesce(F.col("mapped_teams"), F.lit(0)) != F.col("expected_teams"),
@@ -183,7 +183,7 @@ def build_team_dimension(team_codes: DataFrame, assets: DataFrame, competitions:
         F.when(F.col("missing_logos") > 0, F.lit("missing_logo")),
         F.when(F.col("long_uris") > 0, F.lit("uri_too_long")),
     ), lambda x: x.isNotNull())
-    verdicts = judged.select("competition_code", failed.alias("failed_checks"))
+    verdicts = graded.select("competition_code", failed.alias("failed_checks"))
     accepted = verdicts.filter(F.size("failed_checks") == 0).select("competition_code")
     rejected = verdicts.filter(F.size("failed_checks") > 0)
     rows = (teams.join(accepted, "competition_code", "left_semi")

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the test tables."""
+"""Every query with expected SQL gives the same rows as DuckDB over the test tables."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import os
 import pytest
 
 from snapdeck import queries
-from snapdeck.reference_sql import reference_sql
+from snapdeck.expected_sql import expected_sql
 from tests.frames import compare, duckdb_over
 
-SQL = reference_sql()
+SQL = expected_sql()
 NAMES = sorted(n for n in SQL if hasattr(queries, n))
 FOLDERS = ("sf0.01", "odd")
 
@@ -23,7 +23,7 @@ def connections(data_dir):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_dir, connections, folder, name):
+def test_query_matches_expected_sql(spark, data_dir, connections, folder, name):
     if folder not in connections:
         pytest.skip(f"no {folder} tables")
     root = os.path.join(data_dir, folder)
