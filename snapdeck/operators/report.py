@@ -307,3 +307,32 @@ def team_daily_changes(fact: DataFrame, prefix: str = SNAPSHOT_PREFIX) -> DataFr
         (F.col("m.Wins") - prev["Wins"]).alias("wins_change"),
         (F.col("m.Losses") - prev["Losses"]).alias("losses_change"),
         (F.col("m.WinPct") - prev["WinPct"]).alias("pct_change"))
+
+
+def latest_team_rows(fact: DataFrame, slicers: Slicers = NO_SLICERS,
+                     prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """One row per (competition, team, date): the measures of that date's latest load."""
+    per_date = (_selected(fact, slicers, prefix).filter(F.col(spec.TEAM).isNotNull())
+                .groupBy("competition_code", spec.TEAM, "SnapshotDate")
+                .agg(F.max_by(F.struct("Wins", "Losses", "WinPct"), "ingested_at").alias("m")))
+    return per_date.select("competition_code", spec.TEAM, "SnapshotDate",
+                           F.col("m.Wins").alias("Wins"), F.col("m.Losses").alias("Losses"),
+                           F.col("m.WinPct").alias("WinPct"))
+
+
+def games_behind(fact: DataFrame, slicers: Slicers = NO_SLICERS,
+                 prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Games each team trails its competition's leader by on every snapshot date.
+
+    The leader has the greatest wins minus losses that day; a team's games
+    behind is half the gap in that difference (0 for the leader, NULL when a
+    measure is missing).  The leader's difference is aggregated per
+    (competition, date) and joined back, one row per pair.
+    """
+    rows = latest_team_rows(fact, slicers, prefix)
+    diff = F.col("Wins") - F.col("Losses")
+    lead = (rows.groupBy("competition_code", "SnapshotDate")
+                .agg(F.max(nan_to_null(diff)).alias("lead")))
+    out = rows.join(lead, ["competition_code", "SnapshotDate"], "left")
+    return out.select("competition_code", "SnapshotDate", spec.TEAM, "Wins", "Losses",
+                      ((F.col("lead") - nan_to_null(diff)) / 2).alias("games_behind"))

@@ -263,6 +263,10 @@ def team_daily_changes(spark, root):
     return report.team_daily_changes(_fact(spark, root))
 
 
+def games_behind(spark, root):
+    return report.games_behind(_fact(spark, root))
+
+
 # Payloads -------------------------------------------------------------------
 
 def _payloads(spark, root):

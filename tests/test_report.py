@@ -100,3 +100,13 @@ def test_daily_changes_use_the_latest_load_of_each_date(spark):
     got = sorted((r["SnapshotDate"], r["previous_date"], r["wins_change"])
                  for r in RP.team_daily_changes(f).collect())
     assert got == [(day("2026-05-01"), None, None), (day("2026-05-03"), day("2026-05-01"), 4.0)]
+
+
+def test_games_behind(spark):
+    f = fact(spark, [
+        row(N1, "A", 10.0, 2.0, 0.833, "2026-05-02 06:00:00"),
+        row(N1, "B", 8.0, 6.0, 0.571, "2026-05-02 06:00:00"),
+        row(N1, "C", 7.0, 1.0, 0.875, "2026-05-02 06:00:00"),
+    ])
+    got = {r["Team"]: r["games_behind"] for r in RP.games_behind(f).collect()}
+    assert got == {"A": 0.0, "B": 3.0, "C": 1.0}
