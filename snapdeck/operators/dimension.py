@@ -150,28 +150,42 @@ def unmatched_fact_teams(fact: DataFrame, team_codes: DataFrame,
     return teams.join(mapped, ["competition_code", spec.TEAM], "left_anti")
 
 
+def encoded_logos(assets: DataFrame) -> DataFrame:
+    """One row per logo file: path parts, data URI and its length."""
+    return _encoded(assets).dropDuplicates(["path"])
+
+
 def build_team_dimension(team_codes: DataFrame, assets: DataFrame, competitions: DataFrame,
-                         limit: int = MAX_URI_LENGTH) -> tuple[DataFrame, DataFrame]:
+                         limit: int = MAX_URI_LENGTH, encoded: DataFrame | None = None
+                         ) -> tuple[DataFrame, DataFrame]:
     """Dimension rows of complete competitions, and the failed checks of the others.
 
     A competition is accepted when its map has exactly ``expected_teams``
     distinct teams and no team twice, every mapped team has a light and a dark
-    logo, and no URI is longer than ``limit``.  Returns ``(rows, rejected)``;
-    ``rejected`` has one row per competition with the list of failed checks.
+    logo (codes compared ignoring case), and no URI is longer than ``limit``.
+    Returns ``(rows, rejected)``; ``rejected`` has one row per competition with
+    the list of failed checks.
+
+    Logo choice and checks run on small columns (path and URI length); the
+    URI text is joined in by path only for rows of accepted competitions.
+    ``encoded`` may pass ``encoded_logos(assets)`` already staged.
     """
-    uris = logo_data_uris(assets).withColumn("code_key", F.lower("code"))
-    per_code = uris.groupBy("competition_code", "code_key").agg(
-        *[F.min(F.when(F.col("variant") == v, F.col("uri"))).alias(f"uri_{v}") for v in VARIANTS])
+    if encoded is None:
+        encoded = encoded_logos(assets)
+    keyed = encoded.select("competition_code", F.lower("code").alias("code_key"), "variant",
+                           F.struct("path", "uri_length").alias("file"))
+    per_code = keyed.groupBy("competition_code", "code_key").agg(
+        *[F.min(F.when(F.col("variant") == v, F.col("file"))).alias(v) for v in VARIANTS])
     mapping = team_codes.select("competition_code", spec.TEAM, "code")
     teams = (mapping.withColumn("code_key", F.lower("code"))
                     .join(per_code, ["competition_code", "code_key"], "left"))
     too_long = F.lit(False)
     for v in VARIANTS:
-        too_long = too_long | (F.length(F.col(f"uri_{v}")) > limit)
+        too_long = too_long | (F.col(f"{v}.uri_length") > limit)
     checks = teams.groupBy("competition_code").agg(
         F.count_distinct(spec.TEAM).alias("mapped_teams"),
         F.count(F.lit(1)).alias("mapped_rows"),
-        F.count_if(F.col("uri_light").isNull() | F.col("uri_dark").isNull()).alias("missing_logos"),
+        F.count_if(F.col("light").isNull() | F.col("dark").isNull()).alias("missing_logos"),
         F.count_if(F.coalesce(too_long, F.lit(False))).alias("long_uris"))
     expected = competition_keys(competitions).select("competition_code", "expected_teams")
     graded = checks.join(expected, "competition_code", "full_outer")
@@ -186,7 +200,13 @@ def build_team_dimension(team_codes: DataFrame, assets: DataFrame, competitions:
     verdicts = graded.select("competition_code", failed.alias("failed_checks"))
     accepted = verdicts.filter(F.size("failed_checks") == 0).select("competition_code")
     rejected = verdicts.filter(F.size("failed_checks") > 0)
+    uri_of = encoded.select("path", "uri")
     rows = (teams.join(accepted, "competition_code", "left_semi")
                  .select("competition_code", spec.TEAM, F.upper("code").alias("TeamCode"),
-                         F.col("uri_light").alias("LogoUrl"), F.col("uri_dark").alias("LogoUrlDark")))
+                         F.col("light.path").alias("light_path"), F.col("dark.path").alias("dark_path"))
+                 .join(uri_of.withColumnRenamed("path", "light_path")
+                             .withColumnRenamed("uri", "LogoUrl"), "light_path")
+                 .join(uri_of.withColumnRenamed("path", "dark_path")
+                             .withColumnRenamed("uri", "LogoUrlDark"), "dark_path")
+                 .select("competition_code", spec.TEAM, "TeamCode", "LogoUrl", "LogoUrlDark"))
     return rows, rejected

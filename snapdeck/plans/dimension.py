@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdeck.operators.dimension import build_team_dimension
+from snapdeck.operators.dimension import build_team_dimension, encoded_logos
 from snapdeck.session import apply_job_conf, work_folder
-from snapdeck.sources.tables import overwrite_partitions, stage
+from snapdeck.sources.tables import overwrite_partitions, stage, stage_counted
 from snapdeck.spec import MAX_URI_LENGTH
 
 
@@ -28,9 +28,10 @@ def refresh_team_dimension(spark: SparkSession, team_codes: DataFrame, assets: D
                            limit: int = MAX_URI_LENGTH) -> DimensionResult:
     """Build the dimension rows of complete competitions and replace their partitions."""
     apply_job_conf(spark)
-    rows, rejected = build_team_dimension(team_codes, assets, competitions, limit)
     work = work_folder(spark, "dimension")
-    staged = stage(rows, f"{work}/rows")
-    if not staged.isEmpty():
+    encoded = stage(encoded_logos(assets), f"{work}/encoded")
+    rows, rejected = build_team_dimension(team_codes, assets, competitions, limit, encoded)
+    staged, counts = stage_counted(rows, f"{work}/rows")
+    if counts["rows"]:
         overwrite_partitions(staged, dimension_path, "competition_code", ("Team",))
     return DimensionResult(staged, stage(rejected, f"{work}/rejected"))

@@ -20,7 +20,8 @@ from snapdeck.operators.payloads import (
     FETCH_COLUMNS, chosen_responses, response_rows, response_table)
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count, violations_from_summary
 from snapdeck.session import apply_job_conf, work_folder
-from snapdeck.sources.tables import exists, overwrite_partitions, read_or_empty, read_raw, stage
+from snapdeck.sources.tables import (
+    exists, overwrite_partitions, read_or_empty, read_raw, stage, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
 
 RAW_PARTITION = "snapshot_day"
@@ -89,9 +90,9 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, competitions: Data
     violations = violations_from_summary(chosen, rules).join(
         chosen.select("snapshot_name", "snapshot_date"), "snapshot_name")
     overwrite_partitions(violations, violations_path, "snapshot_date")
-    rows = stage(response_rows(passing_filter(chosen, rules)).select(*spec.RAW_COLUMNS),
-                 os.path.join(work, "rows"))
-    if not rows.isEmpty():
+    rows, counts = stage_counted(response_rows(passing_filter(chosen, rules))
+                                 .select(*spec.RAW_COLUMNS), os.path.join(work, "rows"))
+    if counts["rows"]:
         replace_snapshots(spark, rows, raw_path, work)
     return IngestResult(rows, read_or_empty(spark, violations_path, VIOLATION_SCHEMA),
                         read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA))

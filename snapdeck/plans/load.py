@@ -35,7 +35,7 @@ from snapdeck.operators.quality import (
     stage_passed_snapshots)
 from snapdeck.session import apply_job_conf, work_folder
 from snapdeck.sources.tables import (
-    append_fact, append_log, overwrite_log, read_fact, read_log, stage)
+    append_fact, append_log, overwrite_log, read_fact, read_log, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX
 
 
@@ -78,8 +78,8 @@ def _append_passed(spark: SparkSession, verdicts: DataFrame, manifest: DataFrame
                       name_date("snapshot_name", prefix).alias("SnapshotDate")))
     new_names = passed.join(fact_keys(fact, prefix), ["competition_code", "SnapshotDate"],
                             "left_anti").select("snapshot_name", F.lit(spec.PASS).alias("status"))
-    new_names = stage(new_names, work_folder(spark, "load-new-names"))
-    if new_names.isEmpty():
+    new_names, counts = stage_counted(new_names, work_folder(spark, "load-new-names"))
+    if counts["rows"] == 0:
         return 0
     rows = stage_passed_snapshots(manifest, raw, competitions, _stamp(loaded_at), prefix,
                                   profiles=new_names)
@@ -184,11 +184,10 @@ def load_incremental(spark: SparkSession, manifest: DataFrame, raw: DataFrame,
     prior_log = read_log(spark, log_path)
     verdicts = incremental_verdicts(manifest, raw, competitions, fact, prior_log, loaded_at,
                                     retry_unloaded, prefix)
-    staged = stage(verdicts, os.path.join(work_folder(spark, "incremental"), "verdicts"))
-    counts = staged.agg(F.count(F.lit(1)).alias("checked"),
-                        F.count_if(F.col("status") == spec.FAIL).alias("failed"),
-                        F.count_if(F.col("first_failure")).alias("first")).first()
-    checked, failed, first = int(counts["checked"]), int(counts["failed"]), int(counts["first"])
+    staged, counts = stage_counted(
+        verdicts, os.path.join(work_folder(spark, "incremental"), "verdicts"),
+        failed=F.col("status") == spec.FAIL, first=F.col("first_failure"))
+    checked, failed, first = counts["rows"], counts["failed"], counts["first"]
     log_rows = staged.select(*spec.LOG_COLUMNS)
     if checked == 0:
         return LoadResult(log_rows, 0, 0, 0, True)

@@ -19,7 +19,7 @@ from snapdeck.functions.names import competition_code, snapshot_name
 from snapdeck.operators.history import date_completeness
 from snapdeck.operators.quality import snapshot_profiles, stage_passed_snapshots
 from snapdeck.session import apply_job_conf, work_folder
-from snapdeck.sources.tables import overwrite_partitions, read_fact, stage
+from snapdeck.sources.tables import overwrite_partitions, read_fact, stage, stage_counted
 from snapdeck.spec import SNAPSHOT_PREFIX
 
 
@@ -61,9 +61,9 @@ def repair_torn_fact_dates(spark: SparkSession, manifest: DataFrame, raw: DataFr
     work = work_folder(spark, "repair")
     fact = read_fact(spark, fact_path)
     replacements, unrepaired = repair_rows(manifest, raw, competitions, fact, loaded_at, prefix)
-    replacements = stage(replacements, os.path.join(work, "replacements"))
+    replacements, counts = stage_counted(replacements, os.path.join(work, "replacements"))
     unrepaired = stage(unrepaired, os.path.join(work, "unrepaired"))
-    if not replacements.isEmpty():
+    if counts["rows"]:
         keys = replacements.select(
             competition_code("snapshot_name", prefix).alias("competition_code"),
             "SnapshotDate").distinct()

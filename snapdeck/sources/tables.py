@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -138,3 +138,18 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a staging folder and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage_counted(df: DataFrame, path: str, **conditions) -> tuple[DataFrame, dict]:
+    """Stage ``df`` and count its rows (``rows``) and the rows meeting each named condition.
+
+    The counts are observed while the staging write runs, so they cost no
+    extra pass over the data.  An empty result reads back as an empty table.
+    """
+    obs = Observation(f"staged-{abs(hash(path))}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    metrics += [F.count_if(cond).alias(name) for name, cond in conditions.items()]
+    df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+    counts = {k: int(v) for k, v in obs.get.items()}
+    staged = read_or_empty(df.sparkSession, path, df.schema)
+    return staged, counts

@@ -21,7 +21,7 @@ from snapdeck.operators.payloads import FETCH_COLUMNS, choose_latest, response_r
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count
 from snapdeck.plans.ingest import replace_snapshots
 from snapdeck.session import apply_job_conf, work_folder
-from snapdeck.sources.tables import exists, overwrite_partitions, stage
+from snapdeck.sources.tables import exists, overwrite_partitions, stage, stage_counted
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
 from snapdeck.streaming.sources import read_stream
 
@@ -56,8 +56,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competiti
                      .drop("kept"))
     else:
         newer = best
-    newer = stage(newer, os.path.join(work, "newer"))
-    if newer.isEmpty():
+    newer, counts = stage_counted(newer, os.path.join(work, "newer"))
+    if counts["rows"] == 0:
         return
     rows = response_rows(newer).select(*spec.RAW_COLUMNS)
     replace_snapshots(spark, rows, raw_path, work)
