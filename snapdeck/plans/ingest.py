@@ -21,7 +21,7 @@ from snapdeck.operators.payloads import (
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count, violations_from_summary
 from snapdeck.session import apply_job_conf, work_folder
 from snapdeck.sources.tables import (
-    exists, overwrite_partitions, read_or_empty, read_raw, stage, stage_counted)
+    exists, overwrite_partitions, read_or_empty, stage, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
 
 RAW_PARTITION = "snapshot_day"
@@ -96,8 +96,3 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, competitions: Data
         replace_snapshots(spark, rows, raw_path, work)
     return IngestResult(rows, read_or_empty(spark, violations_path, VIOLATION_SCHEMA),
                         read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA))
-
-
-def read_raw_store(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw table written by ingest, in its column order."""
-    return read_raw(spark, raw_path)
