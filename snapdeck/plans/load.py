@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdeck import spec
@@ -83,9 +83,7 @@ def _append_passed(spark: SparkSession, verdicts: DataFrame, manifest: DataFrame
         return 0
     rows = stage_passed_snapshots(manifest, raw, competitions, _stamp(loaded_at), prefix,
                                   profiles=new_names)
-    obs = Observation("appended")
-    append_fact(rows.observe(obs, F.count(F.lit(1)).alias("rows")), fact_path)
-    return int(obs.get["rows"])
+    return append_fact(rows, fact_path)
 
 
 def load_full(spark: SparkSession, manifest: DataFrame, raw: DataFrame, competitions: DataFrame,

@@ -17,6 +17,7 @@ that is being read and rewritten by the same plan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -99,39 +100,52 @@ def conform(df: DataFrame, schema: str, columns: tuple[str, ...]) -> DataFrame:
     return df.select(*cols).select(*columns)
 
 
-def append_fact(df: DataFrame, path: str) -> None:
-    """Append fact rows into their date partitions."""
-    (df.select(*spec.FACT_COLUMNS)
-       .repartition("SnapshotDate")
-       .sortWithinPartitions("snapshot_name", "Team")
-       .write.mode("append").partitionBy("SnapshotDate").parquet(path))
+def clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Range-partition and sort by ``columns`` before a partitioned write.
+
+    Hash-partitioning by the partition column would send a whole day (what a
+    daily run writes) to one task.  Range partitioning samples the keys and
+    cuts even a single day or snapshot into balanced tasks, and each task
+    writes files sorted by the columns, so readers can skip by min/max.
+    """
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def append_fact(df: DataFrame, path: str) -> int:
+    """Append fact rows into their date partitions; returns the number of rows written.
+
+    The count is observed above the range exchange, so the sampling pass of
+    the range partitioner does not count rows a second time.
+    """
+    obs = Observation(f"append-{uuid.uuid4().hex}")
+    out = clustered(df.select(*spec.FACT_COLUMNS), "SnapshotDate", "snapshot_name", "Team")
+    (out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .write.mode("append").partitionBy("SnapshotDate").parquet(path))
+    return int(obs.get["rows"])
+
+
+def _log_rows(df: DataFrame) -> DataFrame:
+    rows = df.select(*spec.LOG_COLUMNS).withColumn("validated_day", F.to_date("validated_at"))
+    return clustered(rows, "validated_day", "snapshot_name")
 
 
 def append_log(df: DataFrame, path: str) -> None:
     """Append verdict rows to the log, partitioned by the day they were made."""
-    (df.select(*spec.LOG_COLUMNS)
-       .withColumn("validated_day", F.to_date("validated_at"))
-       .repartition("validated_day")
-       .write.mode("append").partitionBy("validated_day").parquet(path))
+    _log_rows(df).write.mode("append").partitionBy("validated_day").parquet(path)
 
 
 def overwrite_log(df: DataFrame, path: str) -> None:
     """Replace the whole log with ``df``."""
-    (df.select(*spec.LOG_COLUMNS)
-       .withColumn("validated_day", F.to_date("validated_at"))
-       .repartition("validated_day")
-       .write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (_log_rows(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy("validated_day").parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str,
                          sort_columns: tuple[str, ...] = ()) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
-    out = df.repartition(partition_column)
-    if sort_columns:
-        out = out.sortWithinPartitions(*sort_columns)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column).parquet(path))
+    (clustered(df, partition_column, *sort_columns)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_column).parquet(path))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -146,7 +160,7 @@ def stage_counted(df: DataFrame, path: str, **conditions) -> tuple[DataFrame, di
     The counts are observed while the staging write runs, so they cost no
     extra pass over the data.  An empty result reads back as an empty table.
     """
-    obs = Observation(f"staged-{abs(hash(path))}")
+    obs = Observation(f"staged-{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     metrics += [F.count_if(cond).alias(name) for name, cond in conditions.items()]
     df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
