@@ -21,7 +21,7 @@ from snapdeck.operators.payloads import (
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count, violations_from_summary
 from snapdeck.session import apply_job_conf, work_folder
 from snapdeck.sources.tables import (
-    exists, overwrite_partitions, read_or_empty, stage, stage_counted)
+    exists, overwrite_partitions, read_or_empty, restrict_to, stage, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
 
 RAW_PARTITION = "snapshot_day"
@@ -51,8 +51,7 @@ def replace_snapshots(spark: SparkSession, rows: DataFrame, raw_path: str, work:
     if exists(spark, raw_path):
         days = new.select(RAW_PARTITION).distinct()
         names = new.select("snapshot_name").distinct()
-        old = (spark.read.parquet(raw_path)
-               .join(days, RAW_PARTITION, "left_semi")
+        old = (restrict_to(spark.read.parquet(raw_path), RAW_PARTITION, days)
                .join(names, "snapshot_name", "left_anti")
                .select(*spec.RAW_COLUMNS, RAW_PARTITION))
         content = old.unionByName(new)

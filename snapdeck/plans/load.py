@@ -35,7 +35,7 @@ from snapdeck.operators.quality import (
     stage_passed_snapshots)
 from snapdeck.session import apply_job_conf, work_folder
 from snapdeck.sources.tables import (
-    append_fact, append_log, overwrite_log, read_fact, read_log, stage_counted)
+    append_fact, append_log, overwrite_log, read_fact, read_log, restrict_to, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX
 
 
@@ -110,24 +110,6 @@ def load_full(spark: SparkSession, manifest: DataFrame, raw: DataFrame, competit
     return LoadResult(log, appended, checked, failed, failed == 0)
 
 
-# Most distinct dates pushed into a fact scan as a partition filter.
-PRUNING_DATES = 5000
-
-
-def on_dates(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """The fact restricted to the given dates, read only from their partitions.
-
-    The candidate dates of a run are few (a daily run has one or two) and
-    bounded by the calendar, so they are fetched and pushed into the scan as a
-    partition filter; beyond ``PRUNING_DATES`` the whole fact is read.
-    """
-    days = [r[0] for r in dates.filter(F.col(dates.columns[0]).isNotNull())
-            .distinct().limit(PRUNING_DATES + 1).collect()]
-    if len(days) > PRUNING_DATES:
-        return fact
-    return fact.filter(F.col("SnapshotDate").isin(days))
-
-
 def pending_names(manifest: DataFrame, competitions: DataFrame, fact: DataFrame,
                   prior_log: DataFrame, retry_unloaded: bool = True,
                   prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
@@ -139,7 +121,7 @@ def pending_names(manifest: DataFrame, competitions: DataFrame, fact: DataFrame,
     """
     names = named_snapshots(manifest, competitions, prefix)
     if retry_unloaded:
-        keys = (fact_keys(on_dates(fact, names.select("snapshot_date")), prefix)
+        keys = (fact_keys(restrict_to(fact, "SnapshotDate", names.select("snapshot_date")), prefix)
                 .withColumnRenamed("SnapshotDate", "snapshot_date"))
         return names.join(keys, ["competition_code", "snapshot_date"], "left_anti")
     return names.join(prior_log.select("snapshot_name"), "snapshot_name", "left_anti")

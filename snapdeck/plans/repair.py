@@ -19,7 +19,8 @@ from snapdeck.functions.names import competition_code, snapshot_name
 from snapdeck.operators.history import date_completeness
 from snapdeck.operators.quality import snapshot_profiles, stage_passed_snapshots
 from snapdeck.session import apply_job_conf, work_folder
-from snapdeck.sources.tables import overwrite_partitions, read_fact, stage, stage_counted
+from snapdeck.sources.tables import (
+    overwrite_partitions, read_fact, restrict_to, stage, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX
 
 
@@ -68,7 +69,7 @@ def repair_torn_fact_dates(spark: SparkSession, manifest: DataFrame, raw: DataFr
             competition_code("snapshot_name", prefix).alias("competition_code"),
             "SnapshotDate").distinct()
         days = keys.select("SnapshotDate").distinct()
-        kept = (fact.join(days, "SnapshotDate", "left_semi")
+        kept = (restrict_to(fact, "SnapshotDate", days)
                     .withColumn("competition_code", competition_code("snapshot_name", prefix))
                     .join(keys, ["competition_code", "SnapshotDate"], "left_anti")
                     .select(*spec.FACT_COLUMNS))

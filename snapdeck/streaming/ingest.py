@@ -21,7 +21,7 @@ from snapdeck.operators.payloads import FETCH_COLUMNS, choose_latest, response_r
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count
 from snapdeck.plans.ingest import replace_snapshots
 from snapdeck.session import apply_job_conf, work_folder
-from snapdeck.sources.tables import exists, overwrite_partitions, stage, stage_counted
+from snapdeck.sources.tables import exists, overwrite_partitions, restrict_to, stage, stage_counted
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
 from snapdeck.streaming.sources import read_stream
 
@@ -64,7 +64,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competiti
     versions = newer.select("competition_id", "snapshot_date", "fetched_at", "fetch_id")
     if exists(spark, kept_path):
         days = versions.select("snapshot_date").distinct()
-        old = (spark.read.parquet(kept_path).join(days, "snapshot_date", "left_semi")
+        old = (restrict_to(spark.read.parquet(kept_path), "snapshot_date", days)
                .join(versions.select("competition_id", "snapshot_date"),
                      ["competition_id", "snapshot_date"], "left_anti")
                .select(*versions.columns))
