@@ -116,18 +116,19 @@ def missing_snapshot_dates(manifest: DataFrame, competitions: DataFrame, as_of=N
 
 def competition_freshness(fact: DataFrame, manifest: DataFrame,
                           prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """Per competition: latest loaded date and load time beside the latest landed snapshot."""
+    """Per competition: latest loaded date and load time beside the latest landed snapshot.
+
+    Competitions appear when the fact holds them or a landed name with a
+    readable date names them; ``last_landed_at`` covers every landed name of
+    the competition.
+    """
     loaded = (fact.groupBy(competition_code("snapshot_name", prefix).alias("competition_code"))
                   .agg(F.max("SnapshotDate").alias("latest_date"),
                        F.max("ingested_at").alias("latest_ingested_at")))
     landed = (manifest.filter(has_prefix("snapshot_name", prefix))
                       .groupBy(competition_code("snapshot_name", prefix).alias("competition_code"))
                       .agg(F.max(name_date("snapshot_name", prefix)).alias("latest_landed_date"),
-                           F.max("landed_at").alias("all_landed_at")))
-    landed = landed.select(
-        "competition_code", "latest_landed_date",
-        F.when(F.col("latest_landed_date").isNotNull(), F.col("all_landed_at")).alias("last_landed_at"),
-    )
+                           F.max("landed_at").alias("last_landed_at")))
     out = loaded.join(landed, "competition_code", "full_outer")
     return (out.filter(F.col("latest_date").isNotNull() | F.col("latest_landed_date").isNotNull())
                .select("competition_code", "latest_date", "latest_ingested_at",

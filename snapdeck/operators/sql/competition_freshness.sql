@@ -22,6 +22,6 @@ WITH landed AS (
 )
 SELECT coalesce(l.competition_code, m.competition_code) AS competition_code,
        l.latest_date, l.latest_ingested_at, m.latest_landed_date,
-       CASE WHEN m.latest_landed_date IS NOT NULL THEN m.all_landed_at END AS last_landed_at
+       m.all_landed_at AS last_landed_at
 FROM loaded l FULL OUTER JOIN landed_codes m ON l.competition_code = m.competition_code
 WHERE l.latest_date IS NOT NULL OR m.latest_landed_date IS NOT NULL
