@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 import os
 
 import pytest
@@ -66,3 +67,19 @@ def test_load_jobs_do_not_grow_with_snapshots(spark, scratch):
 def _compare_job_counts(spark, scratch):
     small, large = _jobs_of_a_full_load(spark, scratch, 2), _jobs_of_a_full_load(spark, scratch, 12)
     assert small == large, (small, large)
+
+
+def test_wanted_dates_become_partition_filters(spark, scratch):
+    from snapdeck.sources.tables import append_fact, read_fact, restrict_to
+    from tests.builders import fact
+
+    path = os.path.join(scratch, "fact")
+    rows = [(f"raw_standings_lg_202605{d:02d}", "A", 1.0, 1.0, 0.5,
+             ts(f"2026-05-{d:02d} 00:00:00").date(), 2026, ts("2026-06-01 06:00:00"))
+            for d in range(1, 6)]
+    append_fact(fact(spark, rows), path)
+    wanted = spark.createDataFrame([(ts("2026-05-02 00:00:00").date(),)], "d date")
+    restricted = restrict_to(read_fact(spark, path), "SnapshotDate", wanted)
+    plan = plan_text(restricted)
+    assert re.search(r"PartitionFilters: \[isnotnull\(SnapshotDate#\d+\), \(SnapshotDate#\d+ = 2026-05-02\)\]", plan)
+    assert restricted.count() == 1
