@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from snapdeck import spec
 from snapdeck.functions.names import competition_code
+from snapdeck.functions.running import running_total
 from snapdeck.functions.values import nan_to_null
 from snapdeck.spec import NO_SLICERS, SNAPSHOT_PREFIX, Slicers
 
@@ -336,3 +337,27 @@ def games_behind(fact: DataFrame, slicers: Slicers = NO_SLICERS,
     out = rows.join(lead, ["competition_code", "SnapshotDate"], "left")
     return out.select("competition_code", "SnapshotDate", spec.TEAM, "Wins", "Losses",
                       ((F.col("lead") - nan_to_null(diff)) / 2).alias("games_behind"))
+
+
+def standings_positions(fact: DataFrame, slicers: Slicers = NO_SLICERS,
+                        prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Each team's position in its competition on every date, by win percentage.
+
+    Position is 1 plus the number of teams with a strictly greater win
+    percentage that day (ties share a position); ``teams`` counts the teams
+    ranked that day.  Teams without a win percentage are not ranked.  The
+    count of teams ahead is a running total over the distinct percentages of
+    each (competition, date), computed so that one very large competition
+    day is still spread over many tasks.
+    """
+    rows = latest_team_rows(fact, slicers, prefix).filter(
+        F.col("WinPct").isNotNull() & ~F.isnan("WinPct"))
+    group = ["competition_code", "SnapshotDate"]
+    per_value = rows.groupBy(*group, "WinPct").agg(F.count(F.lit(1)).alias("n"))
+    totals = running_total(per_value, group, F.col("WinPct").desc(), "n", "through")
+    day_size = per_value.groupBy(*group).agg(F.sum("n").alias("teams"))
+    positions = (totals.select(*group, "WinPct",
+                               (F.col("through") - F.col("n") + 1).cast("int").alias("position"))
+                 .join(day_size, group))
+    return rows.join(positions, [*group, "WinPct"]).select(
+        "competition_code", "SnapshotDate", spec.TEAM, "WinPct", "position", "teams")

@@ -267,6 +267,10 @@ def games_behind(spark, root):
     return report.games_behind(_fact(spark, root))
 
 
+def standings_positions(spark, root):
+    return report.standings_positions(_fact(spark, root))
+
+
 # Payloads -------------------------------------------------------------------
 
 def _payloads(spark, root):
