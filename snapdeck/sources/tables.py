@@ -145,8 +145,9 @@ def append_fact(df: DataFrame, path: str) -> int:
 
 
 def _log_rows(df: DataFrame) -> DataFrame:
+    """Verdict rows spread by (day, snapshot): one small row per snapshot, no sampling pass."""
     rows = df.select(*spec.LOG_COLUMNS).withColumn("validated_day", F.to_date("validated_at"))
-    return clustered(rows, "validated_day", "snapshot_name")
+    return rows.repartition("validated_day", "snapshot_name")
 
 
 def append_log(df: DataFrame, path: str) -> None:
