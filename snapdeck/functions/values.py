@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,19 @@ def evaluated_once(expr: Column) -> Column:
     return F.explode(F.array(expr))
 
 
+def timestamp_value(value) -> Column:
+    """A timestamp without zone from a Column, a ``datetime`` or ISO text.
+
+    A ``datetime`` is written out as text and cast, so the session time zone
+    never shifts it.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, (dt.datetime, dt.date)):
+        value = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
+    return F.lit(value).cast("string").cast("timestamp_ntz")
+
+
 def is_missing(c) -> Column:
     """NULL or NaN: both count as a missing measure."""
     c = _col(c)

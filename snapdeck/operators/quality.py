@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapdeck import spec
 from snapdeck.functions.names import competition_code, name_date
-from snapdeck.functions.values import is_missing, verdict
+from snapdeck.functions.values import is_missing, timestamp_value, verdict
 from snapdeck.operators.catalog import named_snapshots
 from snapdeck.sources.tables import conform
 from snapdeck.spec import MEASURES, SNAPSHOT_PREFIX, IngestRules
@@ -252,10 +252,9 @@ def stage_passed_snapshots(manifest: DataFrame, raw: DataFrame, competitions: Da
         profiles = snapshot_profiles(manifest, raw, competitions, prefix)
     passed = profiles.filter(F.col("status") == spec.PASS).select("snapshot_name")
     rows = raw.join(passed, "snapshot_name", "left_semi")
-    stamp = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
     staged = rows.withColumns({
         "SnapshotDate": name_date("snapshot_name", prefix),
-        "ingested_at": stamp.cast("timestamp_ntz"),
+        "ingested_at": timestamp_value(loaded_at),
     })
     return conform(staged, spec.FACT_SCHEMA, spec.FACT_COLUMNS)
 

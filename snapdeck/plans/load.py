@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from snapdeck import spec
 from snapdeck.functions.names import competition_code, name_date
+from snapdeck.functions.values import timestamp_value
 from snapdeck.operators.catalog import named_snapshots
 from snapdeck.operators.quality import (
     DEFAULT_RULES, fact_keys, profile_columns, snapshot_profiles, snapshot_summary,
     stage_passed_snapshots)
-from snapdeck.session import apply_job_conf, work_folder
+from snapdeck.session import work_folder
 from snapdeck.sources.tables import (
     append_fact, append_log, overwrite_log, read_fact, read_log, restrict_to, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX
@@ -60,7 +61,7 @@ class LoadResult:
 
 
 def _stamp(loaded_at):
-    return F.lit(loaded_at).cast("timestamp_ntz")
+    return timestamp_value(loaded_at)
 
 
 def _append_passed(spark: SparkSession, verdicts: DataFrame, manifest: DataFrame, raw: DataFrame,
@@ -94,7 +95,6 @@ def load_full(spark: SparkSession, manifest: DataFrame, raw: DataFrame, competit
     ``on_failure="skip"`` loads the passing snapshots even when others failed.
     Raises ``GateClosed`` (after the log is written) when the gate stays shut.
     """
-    apply_job_conf(spark)
     verdicts = (snapshot_profiles(manifest, raw, competitions, prefix)
                 .withColumn("validated_at", _stamp(loaded_at)))
     overwrite_log(verdicts, log_path)
@@ -159,7 +159,6 @@ def load_incremental(spark: SparkSession, manifest: DataFrame, raw: DataFrame,
     fact write) when a pending snapshot fails for the first time; snapshots that
     failed before and fail again are skipped.  ``on_failure="skip"`` never stops.
     """
-    apply_job_conf(spark)
     fact = read_fact(spark, fact_path)
     prior_log = read_log(spark, log_path)
     verdicts = incremental_verdicts(manifest, raw, competitions, fact, prior_log, loaded_at,

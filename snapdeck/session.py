@@ -41,12 +41,6 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the session options that jobs need and that may be changed at run time."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staged tables and stream checkpoints.
 
