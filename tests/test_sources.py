@@ -53,3 +53,22 @@ def test_enrich_keeps_every_fact_row(spark):
     assert out.count() == 3
     assert sorted((r["Team"], r["TeamCode"]) for r in out.collect()) == [
         ("A", "AA"), ("B", None), ("B", None)]
+
+
+def test_serving_views_read_the_stored_tables(spark, scratch):
+    from snapdeck.plans import serving
+    from snapdeck.sources.tables import append_fact, append_log
+    from tests.builders import log
+
+    fact_path, log_path = os.path.join(scratch, "fact"), os.path.join(scratch, "log")
+    row = ("raw_standings_lg_20260501", "A", 1.0, 1.0, 0.5, ts("2026-05-01").date(), 2026,
+           ts("2026-05-02 06:00:00"))
+    append_fact(fact(spark, [row]), fact_path)
+    append_log(log(spark, [("raw_standings_lg_20260501", 3, 3, 0, "PASS", ts("2026-05-02 06:00:00"))]),
+               log_path)
+    f, lg = serving.publish_serving_views(spark, fact_path, log_path)
+    assert f.columns == ["Team", "Wins", "Losses", "WinPct", "SnapshotDate", "Season", "ingested_at"]
+    assert lg.columns == ["snapshot_name", "total_rows", "distinct_teams", "null_issues", "status"]
+    append_fact(fact(spark, [row[:1] + ("B",) + row[2:]]), fact_path)
+    assert spark.table("report_standings").count() == 2
+    assert spark.table("report_validation_log").count() == 1
