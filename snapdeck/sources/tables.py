@@ -162,11 +162,19 @@ def overwrite_log(df: DataFrame, path: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str,
-                         sort_columns: tuple[str, ...] = ()) -> None:
-    """Replace exactly the partitions present in ``df``; others stay as they are."""
-    (clustered(df, partition_column, *sort_columns)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_column).parquet(path))
+                         sort_columns: tuple[str, ...] = (), small_rows: bool = False) -> None:
+    """Replace exactly the partitions present in ``df``; others stay as they are.
+
+    Large tables are range-partitioned first (``clustered``).  Tables of one
+    small row per fetch or snapshot (``small_rows``) are hash-spread by the
+    partition and sort columns instead, which needs no sampling pass.
+    """
+    if small_rows:
+        out = df.repartition(partition_column, *sort_columns)
+    else:
+        out = clustered(df, partition_column, *sort_columns)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column).parquet(path))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

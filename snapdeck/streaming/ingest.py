@@ -43,7 +43,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competiti
                           F.coalesce("reason", F.lit("failed_checks")).alias("reason"))
                   .dropDuplicates(["fetch_id"])
                   .withColumn("epoch", F.lit(epoch_id)))
-    overwrite_partitions(quarantine, quarantine_path, "epoch")
+    overwrite_partitions(quarantine, quarantine_path, "epoch", ("fetch_id",), small_rows=True)
 
     best = choose_latest(responses.filter(passes))
     if exists(spark, kept_path):
@@ -72,7 +72,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competiti
     else:
         content = versions
     content = stage(content, os.path.join(work, "kept"))
-    overwrite_partitions(content, kept_path, "snapshot_date")
+    overwrite_partitions(content, kept_path, "snapshot_date", ("competition_id",),
+                         small_rows=True)
 
 
 def run_stream_ingest(spark: SparkSession, root: str, competitions: DataFrame, raw_path: str,
