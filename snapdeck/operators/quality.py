@@ -124,12 +124,17 @@ def broken_rule_count(df: DataFrame, rules: IngestRules = DEFAULT_RULES) -> Colu
     return F.size(_rule_items(df, rules))
 
 
-def violations_from_summary(df: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
-    """Explode each snapshot's broken rules into (snapshot_name, position, rule, column_name)."""
-    exploded = df.select("snapshot_name", F.posexplode(_rule_items(df, rules)).alias("pos", "item"))
+def violations_from_summary(df: DataFrame, rules: IngestRules = DEFAULT_RULES,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
+    """Explode each snapshot's broken rules into (snapshot_name, position, rule, column_name).
+
+    Columns named in ``keep`` are carried along after those four.
+    """
+    exploded = df.select("snapshot_name", *keep,
+                         F.posexplode(_rule_items(df, rules)).alias("pos", "item"))
     return exploded.select("snapshot_name", (F.col("pos") + 1).cast("int").alias("position"),
                            F.col("item.rule").alias("rule"),
-                           F.col("item.column_name").alias("column_name"))
+                           F.col("item.column_name").alias("column_name"), *keep)
 
 
 def raw_ingest_violations(manifest: DataFrame, raw: DataFrame, competitions: DataFrame,

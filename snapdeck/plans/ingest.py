@@ -85,8 +85,7 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, competitions: Data
     overwrite_partitions(errors, quarantine_path, "snapshot_date", ("fetch_id",), small_rows=True)
     chosen = stage(chosen_responses(payloads, competitions, rules, prefix, responses=responses),
                    os.path.join(work, "chosen"))
-    violations = violations_from_summary(chosen, rules).join(
-        chosen.select("snapshot_name", "snapshot_date"), "snapshot_name")
+    violations = violations_from_summary(chosen, rules, keep=("snapshot_date",))
     overwrite_partitions(violations, violations_path, "snapshot_date", ("snapshot_name",),
                          small_rows=True)
     rows, counts = stage_counted(response_rows(passing_filter(chosen, rules))
