@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snapdeck import spec
 from snapdeck.functions.names import competition_code
 from snapdeck.functions.values import evaluated_once, svg_data_uri
-from snapdeck.operators.payloads import spread
+from snapdeck.sources.tables import spread
 from snapdeck.operators.catalog import competition_keys
 from snapdeck.spec import MAX_URI_LENGTH, SNAPSHOT_PREFIX
 
