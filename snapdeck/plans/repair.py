@@ -45,10 +45,22 @@ def repair_rows(manifest: DataFrame, raw: DataFrame, competitions: DataFrame, fa
                 loaded_at, prefix: str = SNAPSHOT_PREFIX) -> tuple[DataFrame, DataFrame]:
     """Replacement rows for repairable torn dates, and the torn dates left as they are."""
     torn = torn_dates(fact, competitions, prefix)
-    wanted = manifest.join(torn.select("snapshot_name"), "snapshot_name", "left_semi")
-    profiles = snapshot_profiles(wanted, raw, competitions, prefix)
+    return _repair_from(manifest, raw, competitions, torn, loaded_at, prefix)
+
+
+def _repair_from(manifest: DataFrame, raw: DataFrame, competitions: DataFrame, torn: DataFrame,
+                 loaded_at, prefix: str) -> tuple[DataFrame, DataFrame]:
+    """Replacement rows and unrepaired dates for the given torn dates.
+
+    Only the raw rows of the torn snapshots are profiled (a semi-join on their
+    names), not the whole raw table.
+    """
+    names = torn.select("snapshot_name")
+    wanted = manifest.join(names, "snapshot_name", "left_semi")
+    raw_wanted = raw.join(names, "snapshot_name", "left_semi")
+    profiles = snapshot_profiles(wanted, raw_wanted, competitions, prefix)
     passed = profiles.filter(F.col("status") == spec.PASS).select("snapshot_name", "status")
-    replacements = stage_passed_snapshots(wanted, raw, competitions, loaded_at, prefix,
+    replacements = stage_passed_snapshots(wanted, raw_wanted, competitions, loaded_at, prefix,
                                           profiles=passed)
     unrepaired = torn.join(passed, "snapshot_name", "left_anti")
     return replacements, unrepaired
@@ -60,7 +72,8 @@ def repair_torn_fact_dates(spark: SparkSession, manifest: DataFrame, raw: DataFr
     """Replace the rows of every repairable torn date; report the others."""
     work = work_folder(spark, "repair")
     fact = read_fact(spark, fact_path)
-    replacements, unrepaired = repair_rows(manifest, raw, competitions, fact, loaded_at, prefix)
+    torn = stage(torn_dates(fact, competitions, prefix), os.path.join(work, "torn"))
+    replacements, unrepaired = _repair_from(manifest, raw, competitions, torn, loaded_at, prefix)
     replacements, counts = stage_counted(replacements, os.path.join(work, "replacements"))
     unrepaired = stage(unrepaired, os.path.join(work, "unrepaired"))
     if counts["rows"]:
