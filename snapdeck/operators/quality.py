@@ -279,7 +279,13 @@ def unloaded_snapshot_rows(manifest: DataFrame, raw: DataFrame, competitions: Da
     The match is on (competition, date) only, so a partly loaded date is never
     completed and a corrected raw snapshot of a loaded date is never reloaded.
     """
-    staged = stage_passed_snapshots(manifest, raw, competitions, loaded_at, prefix)
-    keyed = staged.withColumn("competition_code", competition_code("snapshot_name", prefix))
-    return (keyed.join(fact_keys(fact, prefix), ["competition_code", "SnapshotDate"], "left_anti")
-                 .select(*spec.FACT_COLUMNS))
+    # Only names whose (competition, date) the fact lacks can yield rows, so
+    # just those snapshots are profiled; at scale the fact holds nearly all.
+    keys = fact_keys(fact, prefix).withColumnRenamed("SnapshotDate", "snapshot_date")
+    names = (named_snapshots(manifest, competitions, prefix)
+             .filter(F.col("snapshot_date").isNotNull())
+             .join(keys, ["competition_code", "snapshot_date"], "left_anti")
+             .select("snapshot_name"))
+    wanted = manifest.join(names, "snapshot_name", "left_semi")
+    raw_wanted = raw.join(names, "snapshot_name", "left_semi")
+    return stage_passed_snapshots(wanted, raw_wanted, competitions, loaded_at, prefix)
