@@ -39,7 +39,8 @@ def test_example_encoding(spark):
 @given(st.lists(st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)),
                         max_size=40), min_size=40, max_size=40))
 def test_encoding_agrees_with_the_standard_library(spark, texts):
-    extra = ["a\tb\r\nc\x1cd\x1fe f g　h", "  lead and trail  ", "\x85x y"]
+    extra = ["a\tb\r\nc\x1cd\x1fe f g　h", "  lead and trail  ", "\x85x y",
+             "+%*~=:/;,()_.-#&?'\"<>[]{}|^`!$@", "%28 %2B + %20", "\u2028\u00e9\u00a0\u00fc"]
     rows = [(f"lg/light/c{i}_l.svg", t) for i, t in enumerate(texts + extra)]
     got = {r["code"]: r["uri"] for r in DM.logo_data_uris(assets(spark, rows)).collect()}
     for i, t in enumerate(texts + extra):
