@@ -83,3 +83,14 @@ def test_wanted_dates_become_partition_filters(spark, scratch):
     plan = plan_text(restricted)
     assert re.search(r"PartitionFilters: \[isnotnull\(SnapshotDate#\d+\), \(SnapshotDate#\d+ = 2026-05-02\)\]", plan)
     assert restricted.count() == 1
+
+
+@pytest.mark.parametrize("name,marker", [
+    ("flatten_payload_entries", "from_json("), ("payload_stat_values", "from_json("),
+    ("payload_standing_rows", "from_json("), ("payload_ingest_violations", "from_json("),
+    ("refetch_value_changes", "from_json("), ("payload_fetch_errors", "from_json("),
+    ("logo_data_uris", "UrlCodec.encode"), ("oversized_logo_uris", "UrlCodec.encode"),
+])
+def test_expensive_expressions_run_once(spark, data_dir, name, marker):
+    plan = plan_text(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count(marker) == 1
