@@ -365,7 +365,7 @@ def replay_daily_loads(spark, root):
 
 def publish_serving_views(spark, root):
     fact_view, _ = serving.publish_serving_views(
-        spark, table_path(root, "standings_fact"), table_path(root, "validation_log"))
+        spark, table_path(spark, root, "standings_fact"), table_path(spark, root, "validation_log"))
     return fact_view
 
 

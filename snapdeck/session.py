@@ -49,19 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     session raises, since a machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
-            )
-        root = tempfile.mkdtemp(prefix="snapdeck-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if root:
+        return root
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage before running jobs")
+    # The setting is fixed once the context runs, so a local session gets a
+    # checkpoint directory on its context instead.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapdeck-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

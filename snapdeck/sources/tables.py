@@ -16,7 +16,6 @@ that is being read and rewritten by the same plan.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -27,25 +26,37 @@ from pyspark.sql.types import StructType
 from snapdeck import spec
 
 
-def table_path(root: str, name: str) -> str:
+def _status(spark: SparkSession, path: str):
+    """(exists, is a folder) of a path on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False, False
+    return True, fs.getFileStatus(hpath).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table has been written at ``path``."""
+    return _status(spark, path)[0]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    return _status(spark, path)[1]
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of a source table below ``root``: a folder or a single ``.parquet`` file."""
-    folder = os.path.join(root, name)
-    if os.path.exists(folder):
+    folder = f"{root.rstrip('/')}/{name}"
+    if exists(spark, folder):
         return folder
-    return os.path.join(root, f"{name}.parquet")
+    return f"{folder}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table below ``root``."""
-    return spark.read.parquet(table_path(root, name))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table has been written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
