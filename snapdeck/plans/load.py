@@ -68,16 +68,17 @@ def _append_passed(spark: SparkSession, verdicts: DataFrame, manifest: DataFrame
                    competitions: DataFrame, fact_path: str, loaded_at, prefix: str) -> int:
     """Append rows of passing snapshots whose (competition, date) the fact lacks.
 
-    The pending pairs are resolved on snapshot names first (a small table), so
-    an empty load is skipped without scanning raw rows; the append counts its
-    rows with an observation instead of a second evaluation.
+    The pending pairs are resolved on snapshot names first (a small table),
+    reading only the fact partitions of the passing dates, so an empty load is
+    skipped without scanning raw rows; the append counts its rows while writing.
     """
     fact = read_fact(spark, fact_path)
     passed = (verdicts.filter(F.col("status") == spec.PASS)
               .select("snapshot_name",
                       competition_code("snapshot_name", prefix).alias("competition_code"),
                       name_date("snapshot_name", prefix).alias("SnapshotDate")))
-    new_names = passed.join(fact_keys(fact, prefix), ["competition_code", "SnapshotDate"],
+    loaded = fact_keys(restrict_to(fact, "SnapshotDate", passed.select("SnapshotDate")), prefix)
+    new_names = passed.join(loaded, ["competition_code", "SnapshotDate"],
                             "left_anti").select("snapshot_name", F.lit(spec.PASS).alias("status"))
     new_names, counts = stage_counted(new_names, work_folder(spark, "load-new-names"))
     if counts["rows"] == 0:
