@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdeck.llm import exact_dedup, secrets, url_filter
+from snapdeck.llm import byte_bpe, exact_dedup, secrets, tiling, token_counts, url_filter
 
 URL_RULES = (
     ("block", "net/"),
@@ -14,6 +17,10 @@ URL_RULES = (
 )
 
 
+#: Tokens that fit into one training sequence.
+SEQUENCE_TOKENS = 1024
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -31,3 +38,27 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, access keys and other secrets in every document."""
     return secrets.secret_report(read_table(spark, folder, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, also with its passages in another order."""
+    return tiling.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, by the vocabulary in the folder that TOKENIZER_DIR names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer, SEQUENCE_TOKENS)
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """Per document: number of tokens, and digests of its ids and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_bpe.encode_texts(docs, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the vocabulary in the folder that TOKENIZER_DIR names, and decoded again."""
+    return encode_documents(read_table(spark, folder, "documents"))
