@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdeck.llm import byte_bpe, exact_dedup, secrets, tiling, token_counts, url_filter
+from snapdeck.llm import byte_bpe, exact_dedup, jaccard_join, secrets, tiling, token_counts, url_filter
 
 URL_RULES = (
     ("block", "net/"),
@@ -62,3 +62,8 @@ def encode_documents(docs: DataFrame) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the vocabulary in the folder that TOKENIZER_DIR names, and decoded again."""
     return encode_documents(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.join_similar(read_table(spark, folder, "documents"), words=3, percent=90)
