@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
+import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from snapdeck.llm.words import FRAGMENT, WHITE_SPACE, safe_pieces, whole_texts
+from snapdeck.llm.words import FRAGMENT, WHITE_SPACE, piece_batches, whole_texts
 
 #: How texts are split before encoding: contractions, letters, digits, other signs, white space.
 SPLIT = regex.compile(
@@ -96,11 +99,11 @@ class PrefixTable:
         self.fill(start)
 
     def fill(self, start: int) -> None:
-        last, data = self.last, self.data
+        last, data, longest = self.last, self.data, self.vocabulary.longest
         rank, known, may_follow = self.vocabulary.rank, self.vocabulary.side_by_side, self.vocabulary.may_follow
         for end in range(start + 1, len(data) + 1):
             # Only one token fits, and most tokens are short.
-            for begin in range(end - 1, max(0, end - self.vocabulary.longest) - 1, -1):
+            for begin in range(end - 1, end - 1 - longest if end > longest else -1, -1):
                 token = rank.get(data[begin:end])
                 if token is None:
                     continue
@@ -127,26 +130,36 @@ class TextEncoder:
     def __init__(self, rank_file: bytes) -> None:
         self.vocabulary = Vocabulary(rank_file)
         self.known: dict[str, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
-    def encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for part in SPLIT.findall(piece):
-            data = part.encode()
-            whole = self.vocabulary.rank.get(data)
-            ids += PrefixTable(self.vocabulary, data).ids() if whole is None else [whole]
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        known, out = self.known, []
-        for long_piece in safe_pieces(text):
-            pieces = FRAGMENT.findall(long_piece)
-            if len(known) > MOST_REMEMBERED:
-                known.clear()
-            for piece in set(pieces).difference(known):
-                known[piece] = self.encode_piece(piece)
-            out.append(b"".join(map(known.__getitem__, pieces)))
-        return b"".join(out)
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces.
+
+        Their parts are taken in sorted order, so the table keeps the entries of the
+        beginning that a part shares with the one before it.
+        """
+        split = {piece: [part.encode() for part in SPLIT.findall(piece)] for piece in pieces}
+        table = PrefixTable(self.vocabulary)
+        for part in sorted(set(chain.from_iterable(split.values())).difference(self.parts)):
+            shared = len(os.path.commonprefix((table.data, part)))
+            table.replace(shared, len(table.data), part[shared:])
+            ids = table.ids()
+            self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        for piece, parts in split.items():
+            self.known[piece] = b"".join(map(self.parts.__getitem__, parts))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        found: list[list[bytes]] = [[] for _ in range(len(texts))]
+        for rows, pieces in piece_batches(texts):
+            for remembered in (self.known, self.parts):
+                if len(remembered) > MOST_REMEMBERED:
+                    remembered.clear()
+            fragments = [FRAGMENT.findall(piece) for piece in pieces]
+            self.learn(set(chain.from_iterable(fragments)).difference(self.known))
+            for row, ids in zip(rows, fragments):
+                found[row].append(b"".join(map(self.known.__getitem__, ids)))
+        return [b"".join(ids) for ids in found]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.vocabulary.token.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
@@ -181,7 +194,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
             texts = whole_texts(batch["text"])
             # Ids take up more room than the text, so results leave in small batches.
             for start in range(0, len(texts), 256):
-                ids = [encoder.encode(text.as_py()) for text in texts[start:start + 256]]
+                ids = encoder.encode(texts[start:start + 256])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][start:start + 256], pa.array(ids, pa.binary()),
                      pa.array(map(encoder.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"])

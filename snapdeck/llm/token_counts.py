@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from snapdeck.llm.words import FRAGMENT, SLICE_BYTES, safe_pieces, whole_texts
+from snapdeck.llm.words import FRAGMENT, piece_batches, whole_texts
 
 #: Piece lengths that one Python process remembers.
 MOST_REMEMBERED = 400_000
@@ -47,20 +47,9 @@ class BatchCounter:
     def count_column(self, texts: pa.Array) -> list[int]:
         """Counts for a column, in batches of about equal bytes; longer texts are counted piece by piece."""
         totals = [0] * len(texts)
-        rows: list[int] = []
-        batch: list[str] = []
-        held = 0
-        for row, text in enumerate(texts):
-            for piece in safe_pieces(text.as_py()):
-                rows.append(row)
-                batch.append(piece)
-                held += len(piece)
-                if held >= SLICE_BYTES:
-                    for at, n in zip(rows, self.count(batch)):
-                        totals[at] += n
-                    rows, batch, held = [], [], 0
-        for at, n in zip(rows, self.count(batch)):
-            totals[at] += n
+        for rows, pieces in piece_batches(texts):
+            for row, n in zip(rows, self.count(pieces)):
+                totals[row] += n
         return totals
 
 

@@ -36,6 +36,22 @@ def safe_pieces(text: str, most: int = SLICE_BYTES) -> Iterator[str]:
     yield text[start:]
 
 
+def piece_batches(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[list[int], list[str]]]:
+    """All texts in batches of about equal size; long texts are cut, and each piece has its text's row."""
+    rows: list[int] = []
+    pieces: list[str] = []
+    held = 0
+    for row, text in enumerate(texts):
+        for piece in safe_pieces(text.as_py(), most):
+            rows.append(row)
+            pieces.append(piece)
+            held += len(piece)
+            if held >= most:
+                yield rows, pieces
+                rows, pieces, held = [], [], 0
+    yield rows, pieces
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
