@@ -6,17 +6,41 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdeck.llm import exact_dedup
+from snapdeck.llm import exact_dedup, jaccard_join, queries, tiling, toxicity
 from snapdeck.session import checkpoint_root
 
 
+def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the documents that score below a half, by a model of the labelled documents."""
+    return toxicity.drop_toxic(docs, toxicity.learn_toxicity(docs, queries.read_table(spark, folder, "labels")))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return exact_dedup.drop_copies(docs)
 
 
+def drop_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return jaccard_join.keep_one_of_each(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the documents that hold no benchmark item."""
+    return tiling.drop_leaks(docs, queries.read_table(spark, folder, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token counts and digests of the ids of what is left."""
+    return queries.encode_documents(docs)
+
+
 STAGES = [
+    ("toxicity", drop_toxic_documents),
     ("exact dedup", drop_exact_copies),
+    ("n-gram Jaccard join", drop_similar_documents),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("byte-level BPE", encode_documents),
 ]
 
 

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdeck.llm import byte_bpe, exact_dedup, jaccard_join, secrets, tiling, token_counts, url_filter
+from snapdeck.llm import (
+    byte_bpe,
+    exact_dedup,
+    html_text,
+    jaccard_join,
+    secrets,
+    tiling,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 URL_RULES = (
     ("block", "net/"),
@@ -67,3 +77,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.join_similar(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without the site's template."""
+    texts = html_text.extract_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.score_texts(docs, toxicity.learn_toxicity(docs, read_table(spark, folder, "labels")))
