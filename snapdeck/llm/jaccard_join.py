@@ -13,6 +13,7 @@ handled as one from the start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -31,10 +32,13 @@ SEPARATORS = b" \t\n\r\x0b\x0c"
 BAND_RATIO = 4 / 3
 #: Partitions of the domain that are tried for a set that leaves a pair of thirds empty.
 SEEDS = 4
+#: Parts from which on the chance that two similar sets share empty pairs alone is below one in ten million.
+MANY_PARTS = 30
 #: Shingles whose signatures are matched in one group, and that are compared in one block.
 GROUP_SHINGLES = 2**20
 #: Sets that are compared in one block.
-BLOCK_SETS = 1000
+BLOCK_SETS = 4000
+STRIP_SETS = 1000
 
 
 @dataclass(frozen=True)
@@ -95,9 +99,10 @@ class JaccardRule:
                 names = mix(np.arange(len(pairs), dtype=np.uint64) + np.uint64(first * 1_000_003 + seed))
                 every = mix(pairs ^ names)
                 # An empty pair says nothing.  If two similar sets share only such pairs, both have
-                # one, and both go on to the next partition; the last one keeps them.
-                if full.all() or seed == SEEDS - 1:
-                    found.append(every)
+                # one, and both go on to the next partition; the last one keeps them.  Large sets
+                # have so many parts that similar ones share non-empty pairs as well.
+                if full.all() or parts > MANY_PARTS or seed == SEEDS - 1:
+                    found.append(every[full] if parts > MANY_PARTS else every)
                     break
                 found.append(every[full])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -196,18 +201,24 @@ def compare_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     rows, names = rows[shared], (np.cumsum(counts > 1) - 1)[names[shared]]
     order = np.argsort(names, kind="stable")
     rows, names = rows[order], names[order]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
     width = max(64, 2**21 // len(sets))
-    for start in range(0, int(names[-1]) + 1 if len(names) else 0, width):
-        a, b = np.searchsorted(names, (start, start + width))
-        holds = np.zeros((len(sets), width), dtype=np.float32)
-        holds[rows[a:b], names[a:b] - start] = 1
-        common += holds @ holds.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
+    strips = []
+    for top in range(0, len(sets), STRIP_SETS):
+        strip = slice(top, top + STRIP_SETS)
+        common = np.zeros((len(sizes[strip]), len(sets)), dtype=np.float32)
+        for start in range(0, int(names[-1]) + 1 if len(names) else 0, width):
+            a, b = np.searchsorted(names, (start, start + width))
+            holds = np.zeros((len(sets), width), dtype=np.float32)
+            holds[rows[a:b], names[a:b] - start] = 1
+            common += holds[strip] @ holds.T
+        linked = (100 + percent) * common >= percent * (sizes[strip, None] + sizes[None, :]).astype(np.float32)
+        linked[np.arange(len(linked)), top + np.arange(len(linked))] = True
+        strips.append(np.packbits(linked, axis=1))
     heads = np.arange(len(sets), dtype=np.int32)
     while True:
-        lower = np.where(linked, heads[None, :], np.int32(len(sets))).min(axis=1)
+        lower = np.concatenate([
+            np.where(np.unpackbits(strip, axis=1, count=len(sets)).view(bool), heads[None, :], np.int32(len(sets)))
+            .min(axis=1) for strip in strips])
         if (lower == heads).all():
             return heads
         heads = lower
@@ -220,6 +231,13 @@ def compare_families(docs: DataFrame, sets: DataFrame, families: DataFrame, rule
                .join(families.select(F.col("node").alias("key"), F.col("root").alias("family"))
                      .unionAll(families.select("root", "root").distinct()), "key"))
     blocks = F.greatest(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS))
+    # Sizes of linked sets lie in one band or in two neighbouring ones, so a large family falls
+    # apart into pairs of bands.
+    band = F.floor(F.log("n_shingles") / math.log(100 / rule.percent * 1.0001))
+    members = (members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family")
+               .withColumn("family", F.explode(F.when(F.col("blocks") == 1, F.array("family")).otherwise(
+                   F.array(F.xxhash64("family", band), F.xxhash64("family", band + 1)))))
+               .drop("blocks"))
     totals = members.groupBy("family").agg(blocks.alias("blocks"))
     packs = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES
     # Small families share a group.  A family of several blocks has a group for each two of them.
