@@ -154,7 +154,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     template = (branch_importance(site_branches(pages)).where(F.col("importance") < LEAST_IMPORTANCE)
-                .groupBy("host").agg(F.collect_list("branch").alias("template")))
+                .groupBy("host").agg(F.collect_list("branch").alias("template"))
+                .checkpoint())  # as a table of its own it is broadcast if small, or joined with a hot host split
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,8 +27,8 @@ GAPS = [(i, j) for j in range(2, 6) for i in range(1, j)]
 DECAY = 0.7
 LETTERS = 64
 #: Labelled documents of each class that are learned from, and the bytes read of each at most.
-MOST_LEARNED = 1000
-MOST_LEARNED_BYTES = 10_000
+MOST_LEARNED = 600
+MOST_LEARNED_BYTES = 8_000
 LANDMARKS = 160
 TRAINING_ROUNDS = 4
 
