@@ -54,7 +54,8 @@ def replay_schedule(manifest: DataFrame, raw: DataFrame, competitions: DataFrame
     stops = (names.filter(F.col("status") == spec.FAIL)
                   .select(F.col("first_day").alias("day")).distinct()
                   .withColumn("stops", F.lit(True)))
-    bounds = first.agg(F.min("first_day").alias("lo"), F.max("first_day").alias("hi"))
+    # Days on which snapshots only land again are run days too.
+    bounds = manifest.agg(F.to_date(F.min("landed_at")).alias("lo"), F.to_date(F.max("landed_at")).alias("hi"))
     days = (bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
                   .join(stops, "day", "left"))
     # The calendar has one row per day of the replay, so this ordered window is small.

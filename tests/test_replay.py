@@ -21,6 +21,7 @@ def _history(spark):
     rows += good("aa", 3, ("A", "B"))                      # fails: a team is missing
     rows += good("aa", 4, ("A", "B", "C")) + good("aa", 6, ("A", "B", "C"))
     rows += good("bb", 1, ("X", "Y")) + good("bb", 2, ("X", "Y")) + good("bb", 4, ("X", "Y"))
+    rows += good("bb", 7, ("X", "Y"))
     rows += good("bb", 5, ("X", "X"))                      # fails: a team repeats
     rows += [("raw_standings_bb_20260502_backup",) + r[1:] for r in good("bb", 2, ("X", "Y"))]
     landings = [
@@ -36,6 +37,8 @@ def _history(spark):
         ("raw_standings_bb_20260505", "2026-05-06 07:00:00"),
         ("raw_standings_aa_20260506", "2026-05-06 08:00:00"),
         ("raw_standings_aa_20260507", "2026-05-07 07:00:00"),  # empty snapshot: fails
+        ("raw_standings_bb_20260507", "2026-05-07 08:00:00"),
+        ("raw_standings_aa_20260501", "2026-05-08 07:00:00"),  # only lands again, yet a run day
     ]
     return manifest(spark, landings), raw(spark, rows), comps
 
