@@ -32,10 +32,13 @@ MOST_FILTER_BYTES = 16 * 2**20
 
 @dataclass(frozen=True)
 class BloomLevel:
-    """One filter of a cascade: its bits in 64-bit words, and its number of hash functions."""
+    """One filter of a cascade: its bits in 64-bit words, and the numbers of its hash functions.
+
+    Every level has functions of its own, or keys that collide once would collide in all levels.
+    """
 
     words: list[int]
-    hashes: int
+    hashes: range
 
     def passes(self, key: Column) -> Column:
         # A JSON text is folded into one array literal when the query is planned.
@@ -46,20 +49,20 @@ class BloomLevel:
             at = bit_position(key, i, bits)
             return F.getbit(F.element_at(words, (F.floor(at / 64) + 1).cast("int")), (at % 64).cast("int")) == 1
 
-        return F.forall(F.sequence(F.lit(0), F.lit(self.hashes - 1)), is_set)
+        return F.forall(F.sequence(F.lit(self.hashes[0]), F.lit(self.hashes[-1])), is_set)
 
 
 def bit_position(key: Column, i: Column, bits: int) -> Column:
     return F.pmod(F.xxhash64(key, i), F.lit(bits))
 
 
-def fill_level(keys: DataFrame, hashes: int) -> BloomLevel:
+def fill_level(keys: DataFrame, hashes: range) -> BloomLevel:
     """A filter that every row of ``keys`` (column ``key``) passes."""
-    words = max(1, math.ceil(keys.count() * hashes / math.log(2) / 64))
+    words = max(1, math.ceil(keys.count() * len(hashes) / math.log(2) / 64))
     if words * 8 > MOST_FILTER_BYTES:
         raise ValueError(f"a filter of {words * 8} bytes is over the limit of {MOST_FILTER_BYTES}; "
                          "judge the URLs by several shorter rule lists")
-    at = F.explode(F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
+    at = F.explode(F.transform(F.sequence(F.lit(hashes[0]), F.lit(hashes[-1])),
                                lambda i: bit_position(F.col("key"), i, words * 64)))
     filled = (keys.select(at.alias("at"))
               .groupBy(F.floor(F.col("at") / 64).alias("word"))
@@ -74,12 +77,13 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> list[BloomLevel]:
     Both tables have one column, ``key``; repeated and NULL keys are harmless.
     """
     listed = listed.where("key is not null").distinct()
-    levels = [fill_level(listed, FIRST_HASHES)]
+    levels = [fill_level(listed, range(FIRST_HASHES))]
     inside = listed
     wrong = (universe.where(levels[0].passes(F.col("key"))).distinct()
              .join(listed, "key", "left_anti").checkpoint())
     while not wrong.isEmpty():
-        levels.append(fill_level(wrong, NEXT_HASHES))
+        used = levels[-1].hashes.stop
+        levels.append(fill_level(wrong, range(used, used + NEXT_HASHES)))
         inside, wrong = wrong, inside.where(levels[-1].passes(F.col("key"))).checkpoint()
     return levels
 

@@ -68,8 +68,8 @@ def test_longest_url_rule_wins(spark):
 
 
 def test_cascade_corrects_false_positives(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "FIRST_HASHES", 1)
-    monkeypatch.setattr(url_filter, "NEXT_HASHES", 1)
+    monkeypatch.setattr(url_filter, "FIRST_HASHES", 3)
+    monkeypatch.setattr(url_filter, "NEXT_HASHES", 3)
     universe = spark.range(3000).selectExpr("concat('k', id) key")
     levels = url_filter.build_cascade(universe, universe.where("key like 'k1%'"))
     assert len(levels) > 2
