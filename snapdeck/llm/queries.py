@@ -12,6 +12,7 @@ from snapdeck.llm import (
     exact_dedup,
     html_text,
     jaccard_join,
+    licenses,
     secrets,
     tiling,
     token_counts,
@@ -50,6 +51,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.secret_report(read_table(spark, folder, "documents"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that documents name or quote."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold most of a benchmark item, also with its passages in another order."""
     return tiling.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
