@@ -4,6 +4,8 @@ Per (competition, day) the newest usable response is taken, flattened into one
 row per team and checked with the ingest rules.  Passing snapshots replace
 their earlier rows in the raw table; failing ones write nothing there, only
 their violations; unusable responses go to a quarantine table with a reason.
+The violations table also has a row without a rule for every snapshot that
+passed, which takes the place of violations that an earlier run found.
 A rerun on the same input leaves every table as it was.
 """
 
@@ -61,6 +63,25 @@ def replace_snapshots(spark: SparkSession, rows: DataFrame, raw_path: str, work:
     overwrite_partitions(staged, raw_path, RAW_PARTITION, ("snapshot_name", spec.TEAM))
 
 
+def replace_by_key(spark: SparkSession, new: DataFrame, key: str, path: str, schema: str, staging: str) -> None:
+    """Replace the stored rows of every ``key`` in ``new``; other rows of the same days stay."""
+    if exists(spark, path):
+        stored = read_or_empty(spark, path, schema).select(*new.columns)
+        kept = restrict_to(stored, "snapshot_date", new.select("snapshot_date"))
+        new = kept.join(new.select(key).distinct(), key, "left_anti").select(*new.columns).unionByName(new)
+    staged, counts = stage_counted(new, staging)
+    if counts["rows"]:
+        overwrite_partitions(staged, path, "snapshot_date", (key,), small_rows=True)
+
+
+def check_results(chosen: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
+    """Violations of the checked snapshots; a snapshot without any has one row with a NULL rule."""
+    broken = violations_from_summary(chosen, rules, keep=("snapshot_date",))
+    clean = (chosen.filter(F.col("snapshot_name").isNotNull()).select("snapshot_name", "snapshot_date")
+             .join(broken.select("snapshot_name"), "snapshot_name", "left_anti"))
+    return broken.unionByName(clean, allowMissingColumns=True)
+
+
 def passing_filter(chosen: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
     """Chosen responses of a known competition that break no ingest rule."""
     return chosen.filter(F.col("snapshot_name").isNotNull()
@@ -82,15 +103,16 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, competitions: Data
                       os.path.join(work, "responses"))
     errors = (responses.filter(F.col("reason").isNotNull())
               .select(*FETCH_COLUMNS, "reason").dropDuplicates(["fetch_id"]))
-    overwrite_partitions(errors, quarantine_path, "snapshot_date", ("fetch_id",), small_rows=True)
+    replace_by_key(spark, errors, "fetch_id", quarantine_path, QUARANTINE_SCHEMA,
+                   os.path.join(work, "quarantine"))
     chosen = stage(chosen_responses(payloads, competitions, rules, prefix, responses=responses),
                    os.path.join(work, "chosen"))
-    violations = violations_from_summary(chosen, rules, keep=("snapshot_date",))
-    overwrite_partitions(violations, violations_path, "snapshot_date", ("snapshot_name",),
-                         small_rows=True)
+    replace_by_key(spark, check_results(chosen, rules), "snapshot_name", violations_path,
+                   VIOLATION_SCHEMA, os.path.join(work, "violations"))
     rows, counts = stage_counted(response_rows(passing_filter(chosen, rules))
                                  .select(*spec.RAW_COLUMNS), os.path.join(work, "rows"))
     if counts["rows"]:
         replace_snapshots(spark, rows, raw_path, work)
-    return IngestResult(rows, read_or_empty(spark, violations_path, VIOLATION_SCHEMA),
+    violations = read_or_empty(spark, violations_path, VIOLATION_SCHEMA).filter(F.col("rule").isNotNull())
+    return IngestResult(rows, violations,
                         read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA))

@@ -60,3 +60,21 @@ def test_newer_response_replaces_and_rerun_changes_nothing(spark, scratch):
     assert table(stored) == expected
     _, stored = run(spark, scratch, newer)
     assert table(stored) == expected
+
+
+def test_violations_of_a_snapshot_that_now_passes_are_cleared(spark, scratch):
+    failing = [response(1, 1, "2026-05-01", "2026-05-01 07:00:00", ("A",)),
+               response(2, 2, "2026-05-01", "2026-05-01 07:00:00", ("X",))]
+    result, _ = run(spark, scratch, failing)
+    assert result.violations.count() == 2
+    result, _ = run(spark, scratch, [response(3, 1, "2026-05-01", "2026-05-01 09:00:00", ("A", "B"))])
+    assert [r["snapshot_name"] for r in result.violations.collect()] == ["raw_standings_bb_20260501"]
+    result, _ = run(spark, scratch, [response(4, 2, "2026-05-01", "2026-05-01 09:00:00", ("X", "Y"))])
+    assert result.violations.count() == 0
+
+
+def test_quarantine_keeps_other_responses_of_the_day(spark, scratch):
+    for fid in (1, 2):
+        # Made-up error responses of one day, landed in two runs.
+        result, _ = run(spark, scratch, [(fid, 1, day("2026-05-02"), ts("2026-05-02 07:00:00"), 500, None)])
+    assert sorted(r["fetch_id"] for r in result.quarantined.collect()) == [1, 2]
