@@ -123,24 +123,17 @@ def conform(df: DataFrame, schema: str, columns: tuple[str, ...]) -> DataFrame:
     return df.select(*cols).select(*columns)
 
 
-# Most distinct partition values pushed into a scan as a literal filter.
-PRUNING_VALUES = 5000
-
-
 def restrict_to(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the first column of ``values``.
 
-    Used on tables partitioned by ``column`` (a date): the wanted dates are few
-    and bounded by the calendar, so they are fetched and pushed into the scan
-    as a partition filter, and only those partitions are read.  Beyond
-    ``PRUNING_VALUES`` distinct values the filter becomes a semi-join.
+    Used on tables partitioned by ``column`` (a date).  The least and greatest
+    value are subqueries that Spark evaluates before the scan, so partitions
+    outside them are never read; a semi-join picks the exact values.
     """
-    key = values.columns[0]
-    wanted = [r[0] for r in values.filter(F.col(key).isNotNull()).select(key).distinct()
-              .limit(PRUNING_VALUES + 1).collect()]
-    if len(wanted) > PRUNING_VALUES:
-        return df.join(values.select(F.col(key).alias(column)).distinct(), column, "left_semi")
-    return df.filter(F.col(column).isin(wanted))
+    wanted = values.select(F.col(values.columns[0]).alias(column))
+    least, greatest = (wanted.agg(end(column)).scalar() for end in (F.min, F.max))
+    return (df.filter((F.col(column) >= least) & (F.col(column) <= greatest))
+            .join(wanted.distinct(), column, "left_semi"))
 
 
 def clustered(df: DataFrame, *columns: str) -> DataFrame:

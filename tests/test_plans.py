@@ -80,9 +80,13 @@ def test_wanted_dates_become_partition_filters(spark, scratch):
     append_fact(fact(spark, rows), path)
     wanted = spark.createDataFrame([(ts("2026-05-02 00:00:00").date(),)], "d date")
     restricted = restrict_to(read_fact(spark, path), "SnapshotDate", wanted)
-    plan = plan_text(restricted)
-    assert re.search(r"PartitionFilters: \[isnotnull\(SnapshotDate#\d+\), \(SnapshotDate#\d+ = 2026-05-02\)\]", plan)
-    assert restricted.count() == 1
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        filters = re.search(r"PartitionFilters: \[.*", plan_text(restricted)).group()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"SnapshotDate#\d+ >= .*subquery", filters) and re.search(r"SnapshotDate#\d+ <= .*subquery", filters)
+    assert [r["SnapshotDate"].day for r in restricted.collect()] == [2]
 
 
 @pytest.mark.parametrize("name,marker", [
