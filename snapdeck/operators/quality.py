@@ -26,6 +26,9 @@ from snapdeck.spec import MEASURES, SNAPSHOT_PREFIX, IngestRules
 
 DEFAULT_RULES = IngestRules()
 
+#: Slices in which the rows of one snapshot are joined.
+SNAPSHOT_SLICES = 32
+
 # Wording of the ingest failure message and of each rule line.
 FAILURE_HEADER = "❌ DATA VALIDATION FAILED:"
 ENTITY_COUNT_LINE = "Expected %d teams, found %d"
@@ -235,13 +238,31 @@ def approx_team_count(raw: DataFrame, rsd: float = 0.01,
                .agg(F.approx_count_distinct(spec.TEAM, rsd).cast("double").alias("approx_teams")))
 
 
+def snapshot_rows(raw: DataFrame, snapshots: DataFrame, how: str = "left_semi",
+                  prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Raw rows of the given snapshots, a table with ``snapshot_name`` once per snapshot.
+
+    The rows of a snapshot are joined in slices, so a very large one is spread over
+    tasks when the list is too long to broadcast.  A stored raw table is read only from
+    the first to the last wanted day; names without a readable date have no day.
+    """
+    if spec.RAW_PARTITION in raw.columns:
+        day = name_date("snapshot_name", prefix)
+        least, greatest = (snapshots.agg(end(day)).scalar() for end in (F.min, F.max))
+        stored = F.col(spec.RAW_PARTITION)
+        raw = raw.filter(((stored >= least) & (stored <= greatest)) | stored.isNull()).drop(spec.RAW_PARTITION)
+    sliced = raw.withColumn("slice", F.pmod(F.xxhash64(spec.TEAM), F.lit(SNAPSHOT_SLICES)).cast("int"))
+    wanted = snapshots.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SNAPSHOT_SLICES - 1))))
+    return sliced.join(wanted, ["snapshot_name", "slice"], how).drop("slice")
+
+
 def failed_snapshot_rows(manifest: DataFrame, raw: DataFrame, competitions: DataFrame,
                          prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """Raw rows of every snapshot failing the load profile, with its profile figures."""
     failed = (snapshot_profiles(manifest, raw, competitions, prefix)
               .filter(F.col("status") == spec.FAIL)
               .select("snapshot_name", "total_rows", "distinct_teams", "null_issues"))
-    return raw.join(failed, "snapshot_name", "inner").select(
+    return snapshot_rows(raw, failed, "inner", prefix).select(
         *spec.RAW_COLUMNS, "total_rows", "distinct_teams", "null_issues")
 
 
@@ -256,7 +277,7 @@ def stage_passed_snapshots(manifest: DataFrame, raw: DataFrame, competitions: Da
     if profiles is None:
         profiles = snapshot_profiles(manifest, raw, competitions, prefix)
     passed = profiles.filter(F.col("status") == spec.PASS).select("snapshot_name")
-    rows = raw.join(passed, "snapshot_name", "left_semi")
+    rows = snapshot_rows(raw, passed, prefix=prefix)
     staged = rows.withColumns({
         "SnapshotDate": name_date("snapshot_name", prefix),
         "ingested_at": timestamp_value(loaded_at),
@@ -287,5 +308,5 @@ def unloaded_snapshot_rows(manifest: DataFrame, raw: DataFrame, competitions: Da
              .join(keys, ["competition_code", "snapshot_date"], "left_anti")
              .select("snapshot_name"))
     wanted = manifest.join(names, "snapshot_name", "left_semi")
-    raw_wanted = raw.join(names, "snapshot_name", "left_semi")
+    raw_wanted = snapshot_rows(raw, names, prefix=prefix)
     return stage_passed_snapshots(wanted, raw_wanted, competitions, loaded_at, prefix)

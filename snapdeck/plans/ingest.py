@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdeck import spec
+from snapdeck.functions.names import name_date
 from snapdeck.operators.payloads import (
     FETCH_COLUMNS, chosen_responses, response_rows, response_table)
 from snapdeck.operators.quality import DEFAULT_RULES, broken_rule_count, violations_from_summary
@@ -26,7 +27,6 @@ from snapdeck.sources.tables import (
     exists, overwrite_partitions, read_or_empty, restrict_to, stage, stage_counted)
 from snapdeck.spec import SNAPSHOT_PREFIX, IngestRules
 
-RAW_PARTITION = "snapshot_day"
 VIOLATION_SCHEMA = "snapshot_name string, position int, rule string, column_name string, snapshot_date date"
 QUARANTINE_SCHEMA = (
     "fetch_id bigint, competition_id bigint, fetched_at timestamp_ntz, status_code int, "
@@ -42,25 +42,26 @@ class IngestResult:
     quarantined: DataFrame
 
 
-def replace_snapshots(spark: SparkSession, rows: DataFrame, raw_path: str, work: str) -> None:
-    """Replace whole snapshots in the day-partitioned raw table.
+def replace_snapshots(spark: SparkSession, rows: DataFrame, raw_path: str, work: str,
+                      prefix: str = SNAPSHOT_PREFIX) -> None:
+    """Replace whole snapshots in the raw table, which is partitioned by the date in their names.
 
     Only the day partitions holding a new snapshot are rewritten: their other
     snapshots are kept, the replaced ones dropped, the new rows added.  The new
     day content is staged first, then swapped in by dynamic partition overwrite.
     """
-    new = rows.select(*spec.RAW_COLUMNS).withColumn(RAW_PARTITION, F.to_date("SnapshotDate"))
+    new = rows.select(*spec.RAW_COLUMNS).withColumn(spec.RAW_PARTITION, name_date("snapshot_name", prefix))
     if exists(spark, raw_path):
-        days = new.select(RAW_PARTITION).distinct()
+        days = new.select(spec.RAW_PARTITION).distinct()
         names = new.select("snapshot_name").distinct()
-        old = (restrict_to(spark.read.parquet(raw_path), RAW_PARTITION, days)
+        old = (restrict_to(spark.read.parquet(raw_path), spec.RAW_PARTITION, days)
                .join(names, "snapshot_name", "left_anti")
-               .select(*spec.RAW_COLUMNS, RAW_PARTITION))
+               .select(*spec.RAW_COLUMNS, spec.RAW_PARTITION))
         content = old.unionByName(new)
     else:
         content = new
     staged = stage(content, os.path.join(work, "raw_days"))
-    overwrite_partitions(staged, raw_path, RAW_PARTITION, ("snapshot_name", spec.TEAM))
+    overwrite_partitions(staged, raw_path, spec.RAW_PARTITION, ("snapshot_name", spec.TEAM))
 
 
 def replace_by_key(spark: SparkSession, new: DataFrame, key: str, path: str, schema: str, staging: str) -> None:
@@ -112,7 +113,7 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, competitions: Data
     rows, counts = stage_counted(response_rows(passing_filter(chosen, rules))
                                  .select(*spec.RAW_COLUMNS), os.path.join(work, "rows"))
     if counts["rows"]:
-        replace_snapshots(spark, rows, raw_path, work)
+        replace_snapshots(spark, rows, raw_path, work, prefix)
     violations = read_or_empty(spark, violations_path, VIOLATION_SCHEMA).filter(F.col("rule").isNotNull())
     return IngestResult(rows, violations,
                         read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA))

@@ -32,8 +32,8 @@ from snapdeck.functions.names import competition_code, name_date
 from snapdeck.functions.values import timestamp_value
 from snapdeck.operators.catalog import named_snapshots
 from snapdeck.operators.quality import (
-    DEFAULT_RULES, fact_keys, profile_columns, snapshot_profiles, snapshot_summary,
-    stage_passed_snapshots)
+    DEFAULT_RULES, fact_keys, profile_columns, snapshot_profiles, snapshot_rows,
+    snapshot_summary, stage_passed_snapshots)
 from snapdeck.session import work_folder
 from snapdeck.sources.tables import (
     append_fact, append_log, overwrite_log, read_fact, read_log, restrict_to, stage_counted)
@@ -136,7 +136,7 @@ def incremental_verdicts(manifest: DataFrame, raw: DataFrame, competitions: Data
     Only raw rows of pending snapshots are profiled (a semi-join on names).
     """
     pending = pending_names(manifest, competitions, fact, prior_log, retry_unloaded, prefix)
-    raw_pending = raw.join(pending.select("snapshot_name"), "snapshot_name", "left_semi")
+    raw_pending = snapshot_rows(raw, pending.select("snapshot_name"), prefix=prefix)
     summary = snapshot_summary(raw_pending, DEFAULT_RULES)
     joined = pending.join(summary, "snapshot_name", "left")
     zero = [c for c in summary.columns if c != "snapshot_name"]

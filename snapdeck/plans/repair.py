@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snapdeck import spec
 from snapdeck.functions.names import competition_code, snapshot_name
 from snapdeck.operators.history import date_completeness
-from snapdeck.operators.quality import snapshot_profiles, stage_passed_snapshots
+from snapdeck.operators.quality import snapshot_profiles, snapshot_rows, stage_passed_snapshots
 from snapdeck.session import work_folder
 from snapdeck.sources.tables import (
     overwrite_partitions, read_fact, restrict_to, stage, stage_counted)
@@ -57,7 +57,7 @@ def _repair_from(manifest: DataFrame, raw: DataFrame, competitions: DataFrame, t
     """
     names = torn.select("snapshot_name")
     wanted = manifest.join(names, "snapshot_name", "left_semi")
-    raw_wanted = raw.join(names, "snapshot_name", "left_semi")
+    raw_wanted = snapshot_rows(raw, names, prefix=prefix)
     profiles = snapshot_profiles(wanted, raw_wanted, competitions, prefix)
     passed = profiles.filter(F.col("status") == spec.PASS).select("snapshot_name", "status")
     replacements = stage_passed_snapshots(wanted, raw_wanted, competitions, loaded_at, prefix,

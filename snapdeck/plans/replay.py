@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdeck import spec
+from snapdeck.functions.names import name_date
 from snapdeck.operators.catalog import named_snapshots
 from snapdeck.operators.quality import (
-    DEFAULT_RULES, profile_columns, snapshot_summary, stage_passed_snapshots)
-from snapdeck.sources.tables import append_fact, append_log
+    DEFAULT_RULES, profile_columns, snapshot_rows, snapshot_summary)
+from snapdeck.sources.tables import append_fact, append_log, conform
 from snapdeck.spec import SNAPSHOT_PREFIX
 
 RUN_TIME = dt.time(6, 0)
@@ -74,14 +75,12 @@ def replay_daily_loads(manifest: DataFrame, raw: DataFrame, competitions: DataFr
                        prefix: str = SNAPSHOT_PREFIX, run_time: dt.time = RUN_TIME) -> DataFrame:
     """All fact rows the replayed daily runs append, each stamped with its run's load time."""
     schedule = replay_schedule(manifest, raw, competitions, prefix)
-    loaded = schedule.filter(F.col("load_day").isNotNull()).select(
-        "snapshot_name", F.lit(spec.PASS).alias("status"), "load_day")
-    rows = stage_passed_snapshots(manifest, raw, competitions, F.lit(None), prefix,
-                                  profiles=loaded.select("snapshot_name", "status"))
-    stamped = rows.drop("ingested_at").join(loaded.select("snapshot_name", "load_day"),
-                                            "snapshot_name")
-    return stamped.withColumn("ingested_at", _run_stamp(F.col("load_day"), run_time)).select(
-        *spec.FACT_COLUMNS)
+    loaded = schedule.filter(F.col("load_day").isNotNull()).select("snapshot_name", "load_day")
+    rows = snapshot_rows(raw, loaded, "inner", prefix).withColumns({
+        "SnapshotDate": name_date("snapshot_name", prefix),
+        "ingested_at": _run_stamp(F.col("load_day"), run_time),
+    })
+    return conform(rows.drop("load_day"), spec.FACT_SCHEMA, spec.FACT_COLUMNS)
 
 
 def replay_log(manifest: DataFrame, raw: DataFrame, competitions: DataFrame,

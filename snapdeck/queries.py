@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdeck import spec
 from snapdeck.operators import catalog, dimension, history, payloads, quality, report, verdicts
 from snapdeck.plans import dimension as dimension_job
 from snapdeck.plans import ingest as ingest_job
@@ -390,4 +391,4 @@ def stream_ingest_payloads(spark, root):
         spark, root, _t(spark, root, "competitions"), raw_path, os.path.join(work, "kept"),
         os.path.join(work, "quarantine"), os.path.join(work, "ckpt"))
     q.awaitTermination()
-    return read_raw(spark, raw_path)
+    return read_raw(spark, raw_path).drop(spec.RAW_PARTITION)

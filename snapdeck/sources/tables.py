@@ -60,15 +60,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow scan over the session's cores before CPU-heavy parsing.
+    """Deal rows over ``spark.snapdeck.parse.tasks`` tasks before CPU-heavy parsing, if that is set.
 
-    A large table scans into many splits and is left alone; a table stored as
-    one small file would otherwise be parsed by a single task.
+    Unset, the scan's own splits are parsed where they are read, which suits tables of
+    many files.  A table stored as one file is otherwise parsed by a single task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    tasks = df.sparkSession.conf.get("spark.snapdeck.parse.tasks", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType,
@@ -100,9 +98,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The raw snapshot store in its column order."""
-    df = read_or_empty(spark, path, spec.RAW_SCHEMA + ", snapshot_day date")
-    return df.select(*spec.RAW_COLUMNS)
+    """The raw snapshot store in its column order, then its partition column.
+
+    Jobs that take only some snapshots use the partition column to skip the other days.
+    """
+    df = read_or_empty(spark, path, f"{spec.RAW_SCHEMA}, {spec.RAW_PARTITION} date")
+    return df.select(*spec.RAW_COLUMNS, spec.RAW_PARTITION)
 
 
 def conform(df: DataFrame, schema: str, columns: tuple[str, ...]) -> DataFrame:

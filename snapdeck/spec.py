@@ -31,6 +31,8 @@ MAX_URI_LENGTH = 32766
 
 # Schemas of the stored tables.
 RAW_COLUMNS = ("snapshot_name", "Team", "Wins", "Losses", "WinPct", "SnapshotDate", "Season")
+#: Partition column of the stored raw table: the date in the snapshot's name.
+RAW_PARTITION = "snapshot_day"
 RAW_SCHEMA = (
     "snapshot_name string, Team string, Wins double, Losses double, WinPct double, "
     "SnapshotDate timestamp_ntz, Season bigint"

@@ -60,7 +60,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competiti
     if counts["rows"] == 0:
         return
     rows = response_rows(newer).select(*spec.RAW_COLUMNS)
-    replace_snapshots(spark, rows, raw_path, work)
+    replace_snapshots(spark, rows, raw_path, work, prefix)
     versions = newer.select("competition_id", "snapshot_date", "fetched_at", "fetch_id")
     if exists(spark, kept_path):
         days = versions.select("snapshot_date").distinct()

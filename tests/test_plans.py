@@ -8,8 +8,13 @@ import re
 
 import pytest
 
-from snapdeck import queries
+from pyspark.sql import functions as F
+
+from snapdeck import queries, spec
+from snapdeck.operators.quality import snapshot_rows
 from snapdeck.plans import load as L
+from snapdeck.plans.ingest import replace_snapshots
+from snapdeck.sources.tables import read_raw
 from tests.builders import competitions, manifest, raw, snapshot, ts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -98,3 +103,31 @@ def test_wanted_dates_become_partition_filters(spark, scratch):
 def test_expensive_expressions_run_once(spark, data_dir, name, marker):
     plan = plan_text(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count(marker) == 1
+
+
+def test_a_load_of_one_day_reads_one_day_of_raw(spark, scratch):
+    path = os.path.join(scratch, "raw")
+    names = [f"raw_standings_lg_202605{d:02d}" for d in range(1, 6)]
+    # The third snapshot is stamped a day after the date in its name.
+    rows = [row for n in names for row in snapshot(n, stamp=ts("2026-05-04 00:00:00") if n.endswith("03") else None)]
+    replace_snapshots(spark, raw(spark, rows), path, os.path.join(scratch, "work"))
+    wanted = spark.createDataFrame([(names[2],)], "snapshot_name string")
+    found = snapshot_rows(read_raw(spark, path), wanted)
+    assert found.columns == list(spec.RAW_COLUMNS)
+    assert {r["snapshot_name"] for r in found.collect()} == {names[2]} and found.count() == 3
+    assert re.search(r"PartitionFilters: \[.*snapshot_day", plan_text(found))
+
+
+def test_one_large_snapshot_is_joined_in_many_tasks(spark):
+    name = "raw_standings_lg_20260501"
+    rows = raw(spark, snapshot(name, teams=[f"T{i}" for i in range(4000)]))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    for k, v in zip(saved, ("false", "-1")):
+        spark.conf.set(k, v)
+    try:
+        joined = snapshot_rows(rows, spark.createDataFrame([(name,)], "snapshot_name string"))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
