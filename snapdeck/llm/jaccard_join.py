@@ -157,9 +157,9 @@ def shared_signatures(docs: DataFrame, rule: JaccardRule, groups: int) -> DataFr
             for doc_id, shingles in zip(batch["doc_id"], rule.shingle_sets(whole_texts(batch["text"]))):
                 if doc_id.is_valid and len(shingles) and (key := set_key(shingles)) not in known:
                     known[key] = rule.signatures(shingles)
-            if not known:
-                continue
-            signed = np.concatenate(list(known.values()))
+            signed = np.concatenate([np.zeros(0, np.uint64), *known.values()])
+            if not len(signed):
+                continue  # small sets have no signatures: only equal ones are linked
             keys = np.repeat(np.array(list(known), dtype=np.int64), [len(s) for s in known.values()])
             order = np.argsort(signed)
             signed, keys = signed[order], keys[order]
