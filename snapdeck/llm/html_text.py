@@ -1,17 +1,21 @@
 """Main text of web pages, by a style tree of each site.
 
-The pages of one host are merged into a tree of their branches.  A branch whose
-layout and content are the same on most pages of the host carries little
-information: it belongs to the template.  Importance is the entropy of layouts and
-contents over the pages.  Branches that name their role (menus, footers, adverts,
-comments and the like, or the article itself) need no statistics: such a name settles
-the importance of the whole branch.
+The pages of one host are merged into a tree of their branches, with the texts found
+there as leaves.  A text that many pages of the host have in the same branch carries
+little information: it belongs to the template.  Importance is
+the information of a text, and for a branch the mean over its texts, their entropy.
+Texts that are rare on the host stay, whatever else their branch holds.
+
+Branches that name their role (menus, footers, adverts, comments and the like, or the
+article itself) need no statistics: such a name settles the importance of the whole branch.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -38,7 +42,7 @@ INLINE_TAGS = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i
 #: Blocks that end where the next one of their kind starts.
 SELF_CLOSING = frozenset("p li dt dd option tr td th".split())
 
-#: Branches below this importance are removed.
+#: Texts below this importance are removed.
 LEAST_IMPORTANCE = 0.3
 
 
@@ -110,38 +114,55 @@ class PageTree(HTMLParser):
         self.held.append(data)
 
 
-def site_branches(pages: DataFrame) -> DataFrame:
-    """The style tree's nodes without a named role: host, branch, and each page's layout and content there."""
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for host, html in zip(batch["host"].to_pylist(), whole_texts(batch["html"])):
-                nodes: dict[str, list[str]] = {}
-                for branch, role, text in PageTree(html.as_py()).blocks:
-                    if role == OPEN:
-                        nodes.setdefault(branch, []).append(text)
-                rows += [{"host": host, "branch": branch, "layout": len(texts), "content": " ".join(texts)}
-                         for branch, texts in nodes.items()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("host", pa.string()), ("branch", pa.string()), ("layout", pa.int64()), ("content", pa.string())]))
-
-    return (pages.select("host", "html").mapInArrow(walk, "host string, branch string, layout bigint, content string")
-            .withColumn("content", F.xxhash64("content")))
+def digest(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def branch_importance(nodes: DataFrame) -> DataFrame:
-    """0 to 1 for every branch of every host: the greater entropy of its layouts or its contents over the pages.
+def site_leaves(pages: DataFrame) -> DataFrame:
+    """The style tree's leaves on each page: host, branch, leaf and page.
 
-    A branch that only one page has is fully important.
+    ``page`` is equal for pages that are copies of one text.  Each branch of a page also has a
+    row without a leaf.
+    """
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: dict[str, list] = {name: [] for name in ("host", "branch", "leaf", "page")}
+            for host, html in zip(batch["host"].to_pylist(), whole_texts(batch["html"])):
+                blocks = [block for block in PageTree(html.as_py()).blocks if block[1] == OPEN]
+                leaves: dict[str, set[int | None]] = defaultdict(lambda: {None})
+                for branch, _, text in blocks:
+                    leaves[branch].add(digest(branch, text))
+                page = digest(*(text for _, _, text in blocks))
+                for branch, found in leaves.items():
+                    rows["host"] += [host] * len(found)
+                    rows["branch"] += [digest(branch)] * len(found)
+                    rows["leaf"] += found
+                    rows["page"] += [page] * len(found)
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([
+                ("host", pa.string()), ("branch", pa.int64()), ("leaf", pa.int64()),
+                ("page", pa.int64())]))
+
+    return pages.select("host", "html").mapInArrow(
+        walk, "host string, branch bigint, leaf bigint, page bigint")
+
+
+def template_leaves(leaves: DataFrame) -> DataFrame:
+    """host and leaf of the texts that belong to the template of their host; copies of a page count once.
+
+    These are the common texts of branches that say little as a whole, such as a menu with a few
+    variants, and the texts that most pages with a branch have, whatever else the branch holds.
     """
-    found = None
-    for feature in ("layout", "content"):
-        part = (nodes.groupBy("host", "branch", feature).agg(F.count("*").alias("n"))
-                .groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
-                .select("host", "branch", F.when(F.col("pages") == 1, 1.0).otherwise(
-                    1 - F.col("same") / (F.col("pages") * F.log("pages"))).alias("importance")))
-        found = part if found is None else found.unionAll(part)
-    return found.groupBy("host", "branch").agg(F.max("importance").alias("importance"))
+    node = ["host", "branch"]
+    counts = leaves.distinct().groupBy(*node, "leaf").agg(F.count("*").alias("n")).checkpoint()
+    held = F.col("leaf").isNotNull()
+    totals = counts.groupBy(*node).agg(
+        F.max(F.when(~held, F.col("n"))).alias("pages"),
+        (F.sum(F.when(held, F.col("n") * F.log("n"))) / F.sum(F.when(held, F.col("n")))).alias("known"))
+    pages = F.col("pages")
+    importance = lambda known: 1 - known / F.log(pages)
+    return counts.where(held & (F.col("n") > 1)).join(totals, node).where(
+        (importance(F.log("n")) < LEAST_IMPORTANCE)
+        & ((importance(F.col("known")) < LEAST_IMPORTANCE) | (2 * F.col("n") > pages))).select("host", "leaf")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -153,8 +174,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    template = (branch_importance(site_branches(pages)).where(F.col("importance") < LEAST_IMPORTANCE)
-                .groupBy("host").agg(F.collect_list("branch").alias("template"))
+    template = (template_leaves(site_leaves(pages)).groupBy("host").agg(F.collect_set("leaf").alias("template"))
                 .checkpoint())  # as a table of its own it is broadcast if small, or joined with a hot host split
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +183,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             for html, template in zip(whole_texts(batch["html"]), batch["template"].to_pylist()):
                 removed = set(template or ())
                 texts.append(" ".join(text for branch, role, text in PageTree(html.as_py()).blocks
-                                      if role == ARTICLE or role == OPEN and branch not in removed))
+                                      if role == ARTICLE or role == OPEN and not (
+                                          removed and digest(branch, text) in removed)))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
