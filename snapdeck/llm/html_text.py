@@ -2,12 +2,13 @@
 
 The pages of one host are merged into a tree of their branches, with the texts found
 there as leaves.  A text that many pages of the host have in the same branch carries
-little information: it belongs to the template.  Importance is
+little information: it belongs to the template, also inside an article.  Importance is
 the information of a text, and for a branch the mean over its texts, their entropy.
 Texts that are rare on the host stay, whatever else their branch holds.
 
-Branches that name their role (menus, footers, adverts, comments and the like, or the
-article itself) need no statistics: such a name settles the importance of the whole branch.
+Menus, adverts, comments and the like often differ from page to page as much as articles do,
+so branches named as such are removed by their name.  The name of an article is a prior
+only: it takes more pages to show that a text inside is not part of it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ ARTICLE, OPEN, TEMPLATE = 2, 1, 0
 TEMPLATE_TAGS = frozenset("""aside button dialog footer form head iframe menu nav noscript object script select style
     svg template textarea title""".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Elements around the whole page; their names say nothing about its parts.
+PAGE_TAGS = frozenset(("html", "body"))
 #: Words in a class, id or role that name something other than the article.
 TEMPLATE_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
@@ -42,8 +45,13 @@ INLINE_TAGS = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i
 #: Blocks that end where the next one of their kind starts.
 SELF_CLOSING = frozenset("p li dt dd option tr td th".split())
 
+#: Classes such as has-sidebar or no-ads tell what is elsewhere on the page.
+ELSEWHERE = re.compile(r"(?:has|have|hide|no|show|with|without)[-_]")
+
 #: Texts below this importance are removed.
 LEAST_IMPORTANCE = 0.3
+#: Pages with texts of their own that an article is taken to have besides those seen.
+ARTICLE_PRIOR = 10
 
 
 class PageTree(HTMLParser):
@@ -90,7 +98,8 @@ class PageTree(HTMLParser):
                     break
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         _, branch, outer = self.open[-1]
-        role = self.role_of(tag, set(re.split(r"[^a-z]+", named)), outer)
+        own = " ".join(name for name in named.split() if not ELSEWHERE.match(name))
+        role = outer if tag in PAGE_TAGS else self.role_of(tag, set(re.split(r"[^a-z]+", own)), outer)
         if tag not in INLINE_TAGS:
             branch = f"{branch}/{tag}" + (f".{'.'.join(named.split())}" if named.strip() else "")
         elif role == TEMPLATE != outer:
@@ -119,31 +128,32 @@ def digest(*parts: str) -> int:
 
 
 def site_leaves(pages: DataFrame) -> DataFrame:
-    """The style tree's leaves on each page: host, branch, leaf and page.
+    """The style tree's leaves on each page: host, branch, whether it is in an article, leaf and page.
 
     ``page`` is equal for pages that are copies of one text.  Each branch of a page also has a
     row without a leaf.
     """
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[str, list] = {name: [] for name in ("host", "branch", "leaf", "page")}
+            rows: dict[str, list] = {name: [] for name in ("host", "branch", "article", "leaf", "page")}
             for host, html in zip(batch["host"].to_pylist(), whole_texts(batch["html"])):
-                blocks = [block for block in PageTree(html.as_py()).blocks if block[1] == OPEN]
-                leaves: dict[str, set[int | None]] = defaultdict(lambda: {None})
-                for branch, _, text in blocks:
-                    leaves[branch].add(digest(branch, text))
+                blocks = [block for block in PageTree(html.as_py()).blocks if block[1] != TEMPLATE]
+                leaves: dict[tuple[str, bool], set[int | None]] = defaultdict(lambda: {None})
+                for branch, role, text in blocks:
+                    leaves[branch, role == ARTICLE].add(digest(branch, text))
                 page = digest(*(text for _, _, text in blocks))
-                for branch, found in leaves.items():
+                for (branch, article), found in leaves.items():
                     rows["host"] += [host] * len(found)
                     rows["branch"] += [digest(branch)] * len(found)
+                    rows["article"] += [article] * len(found)
                     rows["leaf"] += found
                     rows["page"] += [page] * len(found)
             yield pa.RecordBatch.from_pydict(rows, pa.schema([
-                ("host", pa.string()), ("branch", pa.int64()), ("leaf", pa.int64()),
+                ("host", pa.string()), ("branch", pa.int64()), ("article", pa.bool_()), ("leaf", pa.int64()),
                 ("page", pa.int64())]))
 
     return pages.select("host", "html").mapInArrow(
-        walk, "host string, branch bigint, leaf bigint, page bigint")
+        walk, "host string, branch bigint, article boolean, leaf bigint, page bigint")
 
 
 def template_leaves(leaves: DataFrame) -> DataFrame:
@@ -152,13 +162,13 @@ def template_leaves(leaves: DataFrame) -> DataFrame:
     These are the common texts of branches that say little as a whole, such as a menu with a few
     variants, and the texts that most pages with a branch have, whatever else the branch holds.
     """
-    node = ["host", "branch"]
+    node = ["host", "branch", "article"]
     counts = leaves.distinct().groupBy(*node, "leaf").agg(F.count("*").alias("n")).checkpoint()
     held = F.col("leaf").isNotNull()
     totals = counts.groupBy(*node).agg(
         F.max(F.when(~held, F.col("n"))).alias("pages"),
         (F.sum(F.when(held, F.col("n") * F.log("n"))) / F.sum(F.when(held, F.col("n")))).alias("known"))
-    pages = F.col("pages")
+    pages = F.col("pages") + F.when(F.col("article"), ARTICLE_PRIOR).otherwise(0)
     importance = lambda known: 1 - known / F.log(pages)
     return counts.where(held & (F.col("n") > 1)).join(totals, node).where(
         (importance(F.log("n")) < LEAST_IMPORTANCE)
@@ -183,8 +193,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             for html, template in zip(whole_texts(batch["html"]), batch["template"].to_pylist()):
                 removed = set(template or ())
                 texts.append(" ".join(text for branch, role, text in PageTree(html.as_py()).blocks
-                                      if role == ARTICLE or role == OPEN and not (
-                                          removed and digest(branch, text) in removed)))
+                                      if role != TEMPLATE and not (removed and digest(branch, text) in removed)))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -9,6 +9,17 @@ def texts(spark, *bodies):
     return [r.text for r in sorted(found, key=lambda r: r.page_id)]
 
 
+def test_names_of_the_page_and_of_things_elsewhere_say_nothing(spark):
+    assert texts(spark, '<body class="sidebar"><p>one</p></body>', '<body class="no-sidebar"><p>two</p></body>',
+                 '<div class="has-sidebar"><p>three</p><div class="sidebar">links</div></div>') == ["one", "two", "three"]
+
+
+def test_text_that_a_site_repeats_inside_its_articles_is_removed(spark):
+    pages = [f"<article><h1>Title {i}</h1><p>Story {i}</p><p>Follow us</p><div>Rate this</div></article>"
+             for i in range(30)]
+    assert texts(spark, *pages) == [f"Title {i} Story {i}" for i in range(30)]
+
+
 def test_articles_stay_on_a_site_full_of_copies(spark):
     stories = ["the same story"] * 90 + [f"story {i}" for i in range(10)]
     pages = [f"<div><p>{story}</p></div><section>Our site</section>" for story in stories]
