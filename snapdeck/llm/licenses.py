@@ -31,11 +31,16 @@ HASH_FUNCTIONS = 10
 
 @dataclass(frozen=True)
 class LicenseTemplate:
-    """Wording that stands for a license; ``share`` of its shingles must occur in a document."""
+    """Wording that stands for a license; ``share`` of its shingles must occur in a document.
+
+    With a share of 1 they must follow each other without a gap.  ``extends`` names a license
+    whose passages this one has too: in a document with both, they don't count for that license.
+    """
 
     license: str
     text: str
     share: float = 1.0
+    extends: str = ""
 
 
 NOTICES = (
@@ -55,6 +60,14 @@ NOTICES = (
     LicenseTemplate("CC-BY-NC-4.0", "under CC BY-NC 4.0"),
     LicenseTemplate("CC-BY-ND-4.0", "under CC BY-ND 4.0"),
 )
+#: The headers of source files under the GNU licenses, with and without "or any later version".
+HEADERS = tuple(
+    LicenseTemplate(license, f"GNU {name} as published by the Free Software Foundation, {either}version {version}")
+    for license, name, version in (
+        ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"))
+    for either in ("either ", ""))
 #: Passages of the licenses themselves, which may be changed a little.
 PASSAGES = (
     LicenseTemplate("MIT", (
@@ -68,6 +81,9 @@ PASSAGES = (
         "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
         "list of conditions and the following disclaimer in the documentation and/or other materials provided "
         "with the distribution."), share=0.8),
+    LicenseTemplate("BSD-3-Clause", (
+        "used to endorse or promote products derived from this software without specific prior written permission"),
+        share=0.8, extends="BSD-2-Clause"),
     LicenseTemplate("ISC", (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all "
@@ -132,7 +148,8 @@ def shingles(words: Column, size: Column) -> Column:
 def template_table(spark: SparkSession, templates: tuple[LicenseTemplate, ...]) -> DataFrame:
     """The templates as literals, so that Spark knows how small this side of a join is."""
     rows = F.array(*(F.struct(F.lit(number).alias("template"), F.lit(t.license).alias("license"),
-                              F.lit(t.text).alias("wording"), F.lit(t.share).alias("share"))
+                              F.lit(t.text).alias("wording"), F.lit(t.share).alias("share"),
+                              F.lit(t.extends).alias("extends"))
                      for number, t in enumerate(templates)))
     return spark.range(1).select(F.inline(rows))
 
@@ -141,16 +158,16 @@ def template_pieces(table: DataFrame) -> DataFrame:
     """One row for each band of each piece of each template."""
     length = F.size(split_words(F.col("wording")))
     pieces = table.select(
-        "template", "license", "share", F.least(length, F.lit(SHINGLE)).alias("shingle"),
+        "template", "license", "share", "extends", F.least(length, F.lit(SHINGLE)).alias("shingle"),
         F.greatest(length - SHINGLE + 1, F.lit(1)).alias("wanted"),
         F.explode(signed_windows(F.col("wording"), PIECE, PIECE_STEP)).alias("piece"))
     held = pieces.withColumn("piece_shingles", shingles(F.col("piece.words"), F.col("shingle")))
     return held.where(F.col("piece_shingles").isNotNull()).select(
-        "template", "license", "share", "shingle", "wanted", F.col("piece.start").alias("piece"), "piece_shingles",
+        "template", "license", "share", "extends", "shingle", "wanted", F.col("piece.start").alias("piece"), "piece_shingles",
         F.posexplode("piece.bands").alias("band", "value"))
 
 
-def find_licenses(docs: DataFrame, templates: tuple[LicenseTemplate, ...] = NOTICES + PASSAGES) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: tuple[LicenseTemplate, ...] = NOTICES + HEADERS + PASSAGES) -> DataFrame:
     """The licenses that each document names or quotes: doc_id, license, share and first_word.
 
     ``share`` is the greatest part of a template of that license that the document
@@ -173,11 +190,20 @@ def find_licenses(docs: DataFrame, templates: tuple[LicenseTemplate, ...] = NOTI
     # A shingle that a piece repeats counts once in `common`, so it is looked up again.
     found = F.size(F.filter("piece_shingles", lambda s: F.array_contains("common", s)))
     first = F.col("start") + F.array_position("window_shingles", F.col("common")[0]) - 1
-    pieces = matched.select("doc_id", "template", "license", "share", "wanted", "piece", found.alias("found"),
-                            first.alias("first_word"))
-    best = pieces.groupBy("doc_id", "template", "license", "share", "wanted", "piece").agg(
+    # Where the template would begin: the pieces of an exact one must agree in it.
+    begin = F.when(F.col("share") == 1, first - F.col("piece") - F.array_position(
+        "piece_shingles", F.col("common")[0]) + 1)
+    template = ["doc_id", "template", "license", "share", "extends", "wanted", "begin"]
+    pieces = matched.withColumn("begin", begin).select(
+        *template, "piece", found.alias("found"), first.alias("first_word"))
+    best = pieces.groupBy(*template, "piece").agg(
         F.max("found").alias("found"), F.min("first_word").alias("first_word"))
-    whole = best.groupBy("doc_id", "template", "license", "share", "wanted").agg(
+    whole = best.groupBy(*template).agg(
         (F.sum("found") / F.col("wanted")).alias("held"), F.min("first_word").alias("first_word"))
-    return whole.where(F.col("held") >= F.col("share")).groupBy("doc_id", "license").agg(
-        F.max("held").alias("share"), F.min("first_word").alias("first_word"))
+    held = whole.where(F.col("held") >= F.col("share")).groupBy("doc_id", "license").agg(
+        F.max("held").alias("share"), F.min("first_word").alias("first_word"),
+        F.max(F.col("share") == 1).alias("named"), F.max("extends").alias("extends"))
+    return held.groupBy("doc_id").agg(
+        F.collect_list(F.struct("license", "share", "first_word", "named", "extends")).alias("all")).select(
+        "doc_id", F.inline(F.filter("all", lambda one: one["named"] | ~F.exists(
+            "all", lambda other: other["extends"] == one["license"])))).drop("named", "extends")

@@ -33,6 +33,24 @@ def test_a_changed_passage_counts_until_a_fifth_is_gone(spark):
     assert 0.8 <= found[1, "MIT"].share < 1
 
 
+def test_file_headers_of_the_gnu_licenses(spark):
+    header = ("# under the terms of the GNU {} as published by\n# the Free Software Foundation, either version {} of "
+              "the License, or\n# (at your option) any later version.\n")
+    gpl2, gpl3 = header.format("General Public License", 2), header.format("General Public License", 3)
+    lgpl = header.format("Lesser General Public License", "2.1")
+    agpl = header.format("Affero General Public License", 3)
+    assert set(scan(spark, gpl3, lgpl, gpl2 + agpl, gpl3.replace("either ", ""))) == {
+        (0, "GPL-3.0"), (1, "LGPL-2.1"), (2, "GPL-2.0"), (2, "AGPL-3.0"), (3, "GPL-3.0")}
+
+
+def test_a_third_clause_makes_it_the_longer_bsd_license(spark):
+    two = next(t.text for t in PASSAGES if t.license == "BSD-2-Clause")
+    three = two + (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                   "or promote products derived from this software without specific prior written permission.")
+    assert set(scan(spark, two, three, "Under the BSD 2-Clause License. " + three)) == {
+        (0, "BSD-2-Clause"), (1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (2, "BSD-3-Clause")}
+
+
 def test_odd_rows(spark):
     assert scan(spark) == {}
     assert scan(spark, None, "", "MIT", "... --- ...") == {}
