@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdeck.llm.heavy_keys import join_counted
 
-def lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("low"))
+
+def with_lowest(links: DataFrame, total: int) -> DataFrame:
+    """Links with ``low``, the lowest neighbour of ``a``, also where one node has most of the links."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("degree"))
+    return join_counted(links, lowest, "a", "degree", total)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,8 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = found
         both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (both.join(lowest_neighbours(both), "a").where("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        low = lowest_neighbours(larger)
-        smaller = larger.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = smaller.unionAll(low.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        larger = (with_lowest(both, 2 * found[0]).where("b > a")
+                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct().checkpoint())
+        # Every node has its lowest neighbour as a link, and that one gets the node's other neighbours.
+        stars = (with_lowest(larger, 2 * found[0])
+                 .select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"),
+                         F.col("low").alias("b"))
+                 .distinct().checkpoint())

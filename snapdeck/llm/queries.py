@@ -14,6 +14,7 @@ from snapdeck.llm import (
     jaccard_join,
     licenses,
     secrets,
+    simhash,
     tiling,
     token_counts,
     toxicity,
@@ -85,6 +86,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.join_similar(read_table(spark, folder, "documents"), words=3, percent=90)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and components of those that differ in at most two bits."""
+    linked = simhash.link_fingerprints(read_table(spark, folder, "documents"), words=3)
+    return linked.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without the site's template."""
     texts = html_text.extract_text(read_table(spark, folder, "pages"))
