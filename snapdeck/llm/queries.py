@@ -15,6 +15,7 @@ from snapdeck.llm import (
     licenses,
     secrets,
     simhash,
+    spelling,
     tiling,
     token_counts,
     toxicity,
@@ -92,6 +93,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return linked.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and the more frequent spellings near them; one in 97 words of a document is misprinted first."""
+    return spelling.group_spellings(read_table(spark, folder, "documents"), every=97)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without the site's template."""
     texts = html_text.extract_text(read_table(spark, folder, "pages"))
