@@ -13,6 +13,7 @@ from snapdeck.llm import (
     html_text,
     jaccard_join,
     licenses,
+    ranked_search,
     secrets,
     simhash,
     spelling,
@@ -98,6 +99,11 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.group_spellings(read_table(spark, folder, "documents"), every=97)
 
 
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without the site's template."""
     texts = html_text.extract_text(read_table(spark, folder, "pages"))
