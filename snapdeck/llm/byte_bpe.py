@@ -10,7 +10,6 @@ an edit only the entries behind it are filled again.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import struct
 from collections.abc import Iterator
@@ -27,8 +26,8 @@ from snapdeck.llm.words import FRAGMENT, WHITE_SPACE, piece_batches, whole_texts
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WS\p{L}\p{N}]+|[WS]+(?![^WS])|[WS]+".replace("WS", WHITE_SPACE))
 
-#: Encoded pieces, and pairs of neighbouring tokens, that one Python process remembers.
-MOST_REMEMBERED = 400_000
+#: Encoded pieces, and pairs of neighbouring tokens, that an encoder remembers.
+MOST_REMEMBERED = 250_000
 
 
 class Vocabulary:
@@ -165,18 +164,6 @@ class TextEncoder:
         return b"".join(map(self.vocabulary.token.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-ENCODERS: dict[str, TextEncoder] = {}
-
-
-def shared_encoder(rank_file: bytes) -> TextEncoder:
-    """One encoder for all tasks of a Python process, since its tables take seconds to build."""
-    key = hashlib.sha256(rank_file).hexdigest()
-    if key not in ENCODERS:
-        ENCODERS.clear()
-        ENCODERS[key] = TextEncoder(rank_file)
-    return ENCODERS[key]
-
-
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Every text as token ids, and the bytes that the ids decode to.
 
@@ -189,7 +176,8 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(shared.value)
+        # Workers live on after a task; its tables of some hundred MB don't.
+        encoder = TextEncoder(shared.value)
         for batch in batches:
             texts = whole_texts(batch["text"])
             # Ids take up more room than the text, so results leave in small batches.
