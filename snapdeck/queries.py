@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdeck import spec
-from snapdeck.operators import catalog, dimension, history, payloads, quality, report, verdicts
+from snapdeck.operators import audit, catalog, dimension, history, payloads, quality, report, series, verdicts
 from snapdeck.plans import dimension as dimension_job
 from snapdeck.plans import ingest as ingest_job
 from snapdeck.plans import replay, serving
+from snapdeck.plans import versions as versions_job
 from snapdeck.session import work_folder
 from snapdeck.sources.tables import read_table, table_path
 from snapdeck.streaming import freshness as freshness_stream
@@ -174,6 +175,45 @@ def fact_vs_raw_differences(spark, root):
                                            _t(spark, root, "raw_standings"))
 
 
+def loads_per_snapshot(spark, root):
+    return audit.loads_per_snapshot(_t(spark, root, "standings_fact"))
+
+
+def team_name_variants(spark, root):
+    return audit.team_name_variants(_t(spark, root, "raw_standings"), _t(spark, root, "standings_fact"),
+                                    _t(spark, root, "team_codes"))
+
+
+def snapshot_lifecycle(spark, root):
+    return audit.snapshot_lifecycle(*[_t(spark, root, name) for name in (
+        "standings_payloads", "competitions", "snapshot_manifest", "validation_log", "standings_fact")])
+
+
+def standings_versions(spark, root):
+    """Write the history of all standings into a fresh table and return it."""
+    return versions_job.record_versions(
+        spark, _t(spark, root, "standings_fact"), _t(spark, root, "raw_standings"),
+        _t(spark, root, "snapshot_manifest"), _t(spark, root, "competitions"), work_folder(spark, "standings-versions"))
+
+
+# Standings over time ----------------------------------------------------------
+
+def daily_standings_series(spark, root):
+    return series.daily_standings_series(_t(spark, root, "standings_fact"))
+
+
+def recent_form(spark, root, days: int = 14):
+    return series.recent_form(_t(spark, root, "standings_fact"), days)
+
+
+def position_changes(spark, root):
+    return series.position_changes(_t(spark, root, "standings_fact"))
+
+
+def lead_spells(spark, root):
+    return series.lead_spells(_t(spark, root, "standings_fact"))
+
+
 # Report ---------------------------------------------------------------------
 
 def _fact(spark, root):
@@ -307,6 +347,10 @@ def refetch_value_changes(spark, root):
     return payloads.refetch_value_changes(_payloads(spark, root), _t(spark, root, "competitions"))
 
 
+def group_standings(spark, root):
+    return payloads.group_standings(_payloads(spark, root), _t(spark, root, "competitions"))
+
+
 def ingest_payloads(spark, root):
     """Run the ingest job into fresh tables below the checkpoint folder; return the rows written."""
     work = work_folder(spark, "ingest-payloads")
