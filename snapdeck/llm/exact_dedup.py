@@ -68,9 +68,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Repeated rows with one doc_id and equal texts are reduced to one of them.
     """
-    keepers = (copy_groups(docs).where("kept")
-               .select(F.col("doc_id").alias("keeper"), F.unhex("text_sha256").alias("keeper_digest")))
-    marked = docs.select(F.struct("*").alias("doc"), "doc_id", text_digest().alias("digest"))
-    stay = marked.join(keepers, F.col("doc_id").eqNullSafe(F.col("keeper"))
-                       & (F.col("digest") == F.col("keeper_digest")), "left_semi")
-    return stay.dropDuplicates(["doc_id", "digest"]).select("doc.*")
+    # One key for both the join and the last step, so that texts are shuffled once.  It is never NULL,
+    # which spares Spark a second digest of every text to test that.
+    named = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).cast("binary"), "digest")
+    key = F.coalesce(named, F.lit(b"")).alias("key")
+    keepers = copy_groups(docs).where("kept").select("doc_id", F.unhex("text_sha256").alias("digest")).select(key)
+    marked = docs.select(F.struct("*").alias("doc"), "doc_id", text_digest().alias("digest")).select("doc", key)
+    return marked.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")

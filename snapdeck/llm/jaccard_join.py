@@ -211,7 +211,7 @@ def compare_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             holds = np.zeros((len(sets), width), dtype=np.float32)
             holds[rows[a:b], names[a:b] - start] = 1
             common += holds[strip] @ holds.T
-        linked = (100 + percent) * common >= percent * (sizes[strip, None] + sizes[None, :]).astype(np.float32)
+        linked = (100 + percent) * common.astype(np.int64) >= percent * (sizes[strip, None] + sizes[None, :])
         linked[np.arange(len(linked)), top + np.arange(len(linked))] = True
         strips.append(np.packbits(linked, axis=1))
     heads = np.arange(len(sets), dtype=np.int32)

@@ -233,8 +233,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from a sample of at most MOST_LEARNED labelled documents of each class.
 
     Longer documents than MOST_LEARNED_BYTES are left out of the sample.  Labels other
-    than 0 and 1 are ignored; without labels of both classes there is nothing to learn
-    and a ValueError says so.
+    than 0 and 1 are ignored; without labels of both classes there is nothing to learn,
+    and every text scores (nearly) 0.
     """
     usable = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     short = docs.where(F.octet_length("text") <= MOST_LEARNED_BYTES).select("doc_id")
@@ -247,7 +247,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
               .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(2 * MOST_LEARNED).toArrow())
     toxic = sample["toxic"].to_numpy().astype(int)
     if not len(toxic) or toxic.min() == toxic.max():
-        raise ValueError("both toxic and clean labelled documents are needed")
+        return ToxicityModel(np.zeros(LETTERS**3, dtype=np.float32), 0.0, 4.0, 12.5)
     return train(lower_texts(sample["text"]), toxic)
 
 
