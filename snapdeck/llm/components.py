@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from snapdeck.llm.heavy_keys import join_counted
 
+#: Links that one task handles.
+TASK_LINKS = 500_000
+
 
 def with_lowest(links: DataFrame, total: int) -> DataFrame:
     """Links with ``low``, the lowest neighbour of ``a``, also where one node has most of the links."""
@@ -29,11 +32,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         if found == state:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = found
+        # Each round shuffles several times; tasks of a few links each would leave mostly empty files.
+        total = 2 * found[0]
+        tasks = 1 + total // TASK_LINKS
+        stars = stars.coalesce(tasks)
         both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (with_lowest(both, 2 * found[0]).where("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct().checkpoint())
+        larger = (with_lowest(both, total).coalesce(tasks).where("b > a")
+                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+                  .distinct().coalesce(tasks).checkpoint())
         # Every node has its lowest neighbour as a link, and that one gets the node's other neighbours.
-        stars = (with_lowest(larger, 2 * found[0])
+        stars = (with_lowest(larger, total).coalesce(tasks)
                  .select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"),
                          F.col("low").alias("b"))
-                 .distinct().checkpoint())
+                 .distinct().coalesce(tasks).checkpoint())
