@@ -1,15 +1,16 @@
-"""Audits across tables: repeated loads, names spelled in several ways, and how far each snapshot got."""
+"""Audits across tables: repeated loads, names spelled in several ways, how far each snapshot got, implausible values."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdeck import spec
-from snapdeck.functions.names import competition_code, snapshot_name
+from snapdeck.functions.names import competition_code, name_date, snapshot_name
 from snapdeck.operators.catalog import competitions_by_id
+from snapdeck.operators.quality import snapshot_profiles, snapshot_rows
 from snapdeck.spec import SNAPSHOT_PREFIX
 
 COMPARED = (spec.TEAM, *spec.MEASURES, "SnapshotDate", "Season")
@@ -90,3 +91,29 @@ def snapshot_lifecycle(payloads: DataFrame, competitions: DataFrame, manifest: D
     waited = F.timestamp_diff("MICROSECOND", F.col("first_landed_at"), F.col("first_loaded_at"))
     return found.select("snapshot_name", stage.alias("stage"), F.col("verdict.status").alias("status"), "first_fetched_at",
                         "first_landed_at", "first_loaded_at", (waited / 3.6e9).alias("hours_to_load"))
+
+
+def implausible_standings(manifest: DataFrame, raw: DataFrame, competitions: DataFrame, tolerance: float = 0.001,
+                          prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Standings of passing snapshots that contradict themselves or the team's snapshot before.
+
+    ``ratio``: the win percentage isn't the share of wins.  ``wins`` and ``losses``: a running total fell.
+    Each problem has the value found and the one expected.  The window runs over the dates of one team.
+    """
+    passed = (snapshot_profiles(manifest, raw, competitions, prefix).where(F.col("status") == spec.PASS)
+              .select("snapshot_name"))
+    rows = snapshot_rows(raw, passed, prefix=prefix)
+    team = (Window.partitionBy(competition_code("snapshot_name", prefix), spec.TEAM)
+            .orderBy(name_date("snapshot_name", prefix)))
+    rows = rows.withColumn("before", F.lag(F.struct("snapshot_name", "Wins", "Losses")).over(team))
+    share = F.try_divide(F.col("Wins"), F.col("Wins") + F.col("Losses"))
+
+    def problem(name: str, wrong: Column, found: str, expected: Column, previous: Column) -> Column:
+        return F.when(wrong, F.struct(F.lit(name).alias("problem"), F.col(found).alias("found"), expected.alias("expected"),
+                                      previous.alias("previous_name")))
+
+    previous = F.col("before.snapshot_name")
+    problems = F.array_compact(F.array(
+        problem("ratio", F.abs(F.col("WinPct") - share) > tolerance, "WinPct", share, F.lit(None).cast("string")),
+        *[problem(c.lower(), F.col(c) < F.col(f"before.{c}"), c, F.col(f"before.{c}"), previous) for c in ("Wins", "Losses")]))
+    return rows.select("snapshot_name", spec.TEAM, F.explode(problems).alias("p")).select("snapshot_name", spec.TEAM, "p.*")

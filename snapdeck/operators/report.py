@@ -159,7 +159,9 @@ def latest_load_dates(sel: DataFrame) -> DataFrame:
 
 
 def _rows_on(sel: DataFrame, chosen: DataFrame) -> DataFrame:
-    return sel.join(chosen, ["competition_code", "SnapshotDate"], "left_semi")
+    """Rows on the chosen dates; the earliest of these bounds the scan, so older partitions aren't read."""
+    earliest = chosen.agg(F.min("SnapshotDate")).scalar()
+    return sel.where(F.col("SnapshotDate") >= earliest).join(chosen, ["competition_code", "SnapshotDate"], "left_semi")
 
 
 def latest_standings(fact: DataFrame, slicers: Slicers = NO_SLICERS,

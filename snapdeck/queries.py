@@ -189,6 +189,10 @@ def snapshot_lifecycle(spark, root):
         "standings_payloads", "competitions", "snapshot_manifest", "validation_log", "standings_fact")])
 
 
+def implausible_standings(spark, root):
+    return audit.implausible_standings(*_mrc(spark, root))
+
+
 def standings_versions(spark, root):
     """Write the history of all standings into a fresh table and return it."""
     return versions_job.record_versions(
@@ -210,6 +214,10 @@ def position_changes(spark, root):
     return series.position_changes(_t(spark, root, "standings_fact"))
 
 
+def report_history(spark, root):
+    return series.report_history(_t(spark, root, "standings_fact"))
+
+
 def lead_spells(spark, root):
     return series.lead_spells(_t(spark, root, "standings_fact"))
 

@@ -47,7 +47,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, competiti
 
     best = choose_latest(responses.filter(passes))
     if exists(spark, kept_path):
-        kept = spark.read.parquet(kept_path).select(
+        batch_days = responses.select("snapshot_date").distinct()
+        kept = restrict_to(spark.read.parquet(kept_path), "snapshot_date", batch_days).select(
             "competition_id", "snapshot_date",
             F.struct("fetched_at", "fetch_id").alias("kept"))
         newer = (best.join(kept, ["competition_id", "snapshot_date"], "left")
