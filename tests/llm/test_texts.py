@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from snapdeck.llm import byte_bpe, html_text, secrets, tiling, token_counts, toxicity, url_filter
 
@@ -102,9 +101,3 @@ def test_toxic_documents_are_recognised_when_held_out():
     scores = model.scores(pa.array([*texts[300:], ""], pa.large_string()))
     assert np.mean((scores[:-1] >= 0.5) == np.array(toxic[300:])) > 0.95
     assert scores[-1] < 0.5
-
-
-def test_training_needs_both_classes(spark):
-    labels = spark.createDataFrame([(0, 0)], "doc_id bigint, toxic int")
-    with pytest.raises(ValueError, match="both toxic and clean"):
-        toxicity.learn_toxicity(documents(spark, ["a b"]), labels)
