@@ -24,6 +24,7 @@ from snapdeck.session import work_folder
 from snapdeck.sources.tables import read_table, table_path
 from snapdeck.streaming import freshness as freshness_stream
 from snapdeck.streaming import ingest as ingest_stream
+from snapdeck.streaming import outages as outage_stream
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -433,6 +434,15 @@ def stream_competition_freshness(spark, root):
     return spark.read.parquet(out)
 
 
+def stream_feed_outages(spark, root):
+    """Run the outage stream until it has read every response; return the silences of all feeds."""
+    work = work_folder(spark, "stream-outages")
+    out = os.path.join(work, "result")
+    outage_stream.run_feed_outages(
+        spark, root, _t(spark, root, "competitions"), out, os.path.join(work, "ckpt")).awaitTermination()
+    return spark.read.parquet(out)
+
+
 def stream_ingest_payloads(spark, root):
     """Run the ingest stream until it has read every response; return the raw table it kept."""
     from snapdeck.sources.tables import read_raw
