@@ -6,6 +6,8 @@ little information: it belongs to the template, also inside an article.  Importa
 the information of a text, and for a branch the mean over its texts, their entropy.
 Texts that are rare on the host stay, whatever else their branch holds.
 
+A heading inside an article stays with the text below it: recipes may all have "Ingredients".
+
 Menus, adverts, comments and the like often differ from page to page as much as articles do,
 so branches named as such are removed by their name.  The name of an article is a prior
 only: it takes more pages to show that a text inside is not part of it.
@@ -24,19 +26,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdeck.llm.words import whole_texts
+from snapdeck.session import work_folder
 
-ARTICLE, OPEN, TEMPLATE = 2, 1, 0
+#: Roles of a branch; a heading is one inside an article.
+HEADING, ARTICLE, OPEN, TEMPLATE = 3, 2, 1, 0
 
 #: Elements that never hold article text.
 TEMPLATE_TAGS = frozenset("""aside button dialog footer form head iframe menu nav noscript object script select style
     svg template textarea title""".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements around the whole page; their names say nothing about its parts.
 PAGE_TAGS = frozenset(("html", "body"))
 #: Words in a class, id or role that name something other than the article.
 TEMPLATE_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
     notice popup promo related search share sharing sidebar social sponsored subscribe toolbar""".split())
+#: Words that may follow those: "comment-list" holds comments, but "related-work" is no related link.
+LAYOUT_WORDS = frozenset("""area articles bar block body bottom box button buttons center col column container content
+    form group header icons inner item items left link links list outer panel posts region right row section slot stories
+    text top unit widget wrap wrapper""".split())
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others start a new block.
@@ -54,17 +63,28 @@ LEAST_IMPORTANCE = 0.3
 ARTICLE_PRIOR = 10
 
 
+def names_template(named: str) -> bool:
+    """Whether a class, id or role names something other than the article.
+
+    The last part of a compound name says what it is, apart from words of layout.
+    """
+    parts = [part for part in re.split(r"[^a-z]+", named) if len(part) > 1]
+    while len(parts) > 1 and parts[-1] in LAYOUT_WORDS:
+        parts.pop()
+    return bool(parts) and parts[-1] in TEMPLATE_NAMES
+
+
 class PageTree(HTMLParser):
     """The text blocks of a page: the branch that holds each, its role and its text.
 
-    A branch is the path of block elements with their classes.  Unclosed elements end
+    A branch is the path of block elements with their classes, as a hash of it.  Unclosed elements end
     with the element around them.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = [("", "", OPEN)]
-        self.blocks: list[tuple[str, int, str]] = []
+        self.open: list[tuple[str, int, int]] = [("", 0, OPEN)]
+        self.blocks: list[tuple[int, int, str]] = []
         self.held: list[str] = []
         self.feed(html)
         self.close()
@@ -77,12 +97,16 @@ class PageTree(HTMLParser):
             _, branch, role = self.open[-1]
             self.blocks.append((branch, role, text))
 
-    def role_of(self, tag: str, names: set[str], outer: int) -> int:
-        if outer == TEMPLATE or tag in TEMPLATE_TAGS or names & TEMPLATE_NAMES:
+    def role_of(self, tag: str, names: list[str], outer: int) -> int:
+        if outer == TEMPLATE or tag in TEMPLATE_TAGS or any(map(names_template, names)):
             return TEMPLATE
-        if tag == "header" and outer != ARTICLE:  # a header inside an article holds its title
+        if tag == "header" and outer < ARTICLE:  # a header inside an article holds its title
             return TEMPLATE
-        return ARTICLE if tag in ARTICLE_TAGS else outer
+        if tag in HEADING_TAGS and outer == ARTICLE:
+            return HEADING
+        if tag in ARTICLE_TAGS or (outer == HEADING and tag not in INLINE_TAGS):
+            return ARTICLE
+        return outer
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
@@ -98,10 +122,10 @@ class PageTree(HTMLParser):
                     break
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         _, branch, outer = self.open[-1]
-        own = " ".join(name for name in named.split() if not ELSEWHERE.match(name))
-        role = outer if tag in PAGE_TAGS else self.role_of(tag, set(re.split(r"[^a-z]+", own)), outer)
+        own = [name for name in named.split() if not ELSEWHERE.match(name)]
+        role = outer if tag in PAGE_TAGS else self.role_of(tag, own, outer)
         if tag not in INLINE_TAGS:
-            branch = f"{branch}/{tag}" + (f".{'.'.join(named.split())}" if named.strip() else "")
+            branch = digest(branch, tag, *named.split())
         elif role == TEMPLATE != outer:
             self.end_block()
         self.open.append((tag, branch, role))
@@ -123,8 +147,8 @@ class PageTree(HTMLParser):
         self.held.append(data)
 
 
-def digest(*parts: str) -> int:
-    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+def digest(*parts: object) -> int:
+    return int.from_bytes(blake2b("\n".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def site_leaves(pages: DataFrame) -> DataFrame:
@@ -138,13 +162,13 @@ def site_leaves(pages: DataFrame) -> DataFrame:
             rows: dict[str, list] = {name: [] for name in ("host", "branch", "article", "leaf", "page")}
             for host, html in zip(batch["host"].to_pylist(), whole_texts(batch["html"])):
                 blocks = [block for block in PageTree(html.as_py()).blocks if block[1] != TEMPLATE]
-                leaves: dict[tuple[str, bool], set[int | None]] = defaultdict(lambda: {None})
+                leaves: dict[tuple[int, bool], set[int | None]] = defaultdict(lambda: {None})
                 for branch, role, text in blocks:
-                    leaves[branch, role == ARTICLE].add(digest(branch, text))
+                    leaves[branch, role >= ARTICLE].add(digest(branch, text))
                 page = digest(*(text for _, _, text in blocks))
                 for (branch, article), found in leaves.items():
                     rows["host"] += [host] * len(found)
-                    rows["branch"] += [digest(branch)] * len(found)
+                    rows["branch"] += [branch] * len(found)
                     rows["article"] += [article] * len(found)
                     rows["leaf"] += found
                     rows["page"] += [page] * len(found)
@@ -175,6 +199,20 @@ def template_leaves(leaves: DataFrame) -> DataFrame:
         & ((importance(F.col("known")) < LEAST_IMPORTANCE) | (2 * F.col("n") > pages))).select("host", "leaf")
 
 
+def page_text(html: str, template: set[int]) -> str:
+    """The texts of a page that aren't in ``template``, and the headings of those in articles."""
+    kept, below = [], False  # whether the text below a heading stays
+    for branch, role, text in reversed(PageTree(html).blocks):
+        if role == TEMPLATE:
+            continue
+        stays = not template or digest(branch, text) not in template
+        if stays or (role == HEADING and below):
+            kept.append(text)
+        if role != HEADING:
+            below = stays
+    return " ".join(reversed(kept))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every row of ``pages``.
 
@@ -184,16 +222,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    template = (template_leaves(site_leaves(pages)).groupBy("host").agg(F.collect_set("leaf").alias("template"))
-                .checkpoint())  # as a table of its own it is broadcast if small, or joined with a hot host split
+    # Spark knows the size of a written table: a small one is broadcast, and pages aren't shuffled by host.
+    path = work_folder(pages.sparkSession, "page-templates")
+    (template_leaves(site_leaves(pages)).groupBy("host").agg(F.collect_set("leaf").alias("template"))
+     .write.parquet(path))
+    template = pages.sparkSession.read.schema("host string, template array<bigint>").parquet(path)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, template in zip(whole_texts(batch["html"]), batch["template"].to_pylist()):
-                removed = set(template or ())
-                texts.append(" ".join(text for branch, role, text in PageTree(html.as_py()).blocks
-                                      if role != TEMPLATE and not (removed and digest(branch, text) in removed)))
+            texts = [page_text(html.as_py(), set(template or ()))
+                     for html, template in zip(whole_texts(batch["html"]), batch["template"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
