@@ -26,24 +26,31 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_HASHES = 20
 #: Hash functions of the correcting filters.
 NEXT_HASHES = 8
-#: Greatest size of one filter; it depends on the length of the rule list, not on the corpus.
+#: Greatest size of one filter; the keys of longer lists are dealt over several.
 MOST_FILTER_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
 class BloomLevel:
-    """One filter of a cascade: its bits in 64-bit words, and the numbers of its hash functions.
+    """One level of a cascade: the bits of its filters in 64-bit words, and the numbers of its hash functions.
 
+    A level has one filter, or several for a long list; a key belongs to one of them by its hash.
     Every level has functions of its own, or keys that collide once would collide in all levels.
     """
 
-    words: list[int]
+    filters: list[list[int]]
     hashes: range
 
     def passes(self, key: Column) -> Column:
+        passed = self.passes_filter(key, self.filters[0])
+        for number, words in enumerate(self.filters[1:], 1):
+            passed = F.when(filter_number(key, len(self.filters)) == number, self.passes_filter(key, words)).otherwise(passed)
+        return passed
+
+    def passes_filter(self, key: Column, filled: list[int]) -> Column:
         # A JSON text is folded into one array literal when the query is planned.
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
-        bits = len(self.words) * 64
+        words = F.from_json(F.lit(json.dumps(filled)), "array<bigint>")
+        bits = len(filled) * 64
 
         def is_set(i: Column) -> Column:
             at = bit_position(key, i, bits)
@@ -52,23 +59,32 @@ class BloomLevel:
         return F.forall(F.sequence(F.lit(self.hashes[0]), F.lit(self.hashes[-1])), is_set)
 
 
+def filter_number(key: Column, filters: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("filter"), key), F.lit(filters))
+
+
 def bit_position(key: Column, i: Column, bits: int) -> Column:
     return F.pmod(F.xxhash64(key, i), F.lit(bits))
 
 
 def fill_level(keys: DataFrame, hashes: range) -> BloomLevel:
-    """A filter that every row of ``keys`` (column ``key``) passes."""
-    words = max(1, math.ceil(keys.count() * len(hashes) / math.log(2) / 64))
-    if words * 8 > MOST_FILTER_BYTES:
-        raise ValueError(f"a filter of {words * 8} bytes is over the limit of {MOST_FILTER_BYTES}; "
-                         "judge the URLs by several shorter rule lists")
+    """A level that every row of ``keys`` (column ``key``) passes."""
+    total = keys.count() * len(hashes) / math.log(2) / 64
+    filters = max(1, math.ceil(total * 8 / MOST_FILTER_BYTES))
+    words = max(1, math.ceil(total / filters))
     at = F.explode(F.transform(F.sequence(F.lit(hashes[0]), F.lit(hashes[-1])),
                                lambda i: bit_position(F.col("key"), i, words * 64)))
-    filled = (keys.select(at.alias("at"))
-              .groupBy(F.floor(F.col("at") / 64).alias("word"))
-              .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")))
-    found = {row["word"]: row["bits"] for row in filled.collect()}
-    return BloomLevel([found.get(i, 0) for i in range(words)], hashes)
+
+    def fill(keys: DataFrame) -> list[int]:
+        filled = (keys.select(at.alias("at"))
+                  .groupBy(F.floor(F.col("at") / 64).alias("word"))
+                  .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")))
+        found = {row["word"]: row["bits"] for row in filled.collect()}
+        return [found.get(i, 0) for i in range(words)]
+
+    if filters == 1:
+        return BloomLevel([fill(keys)], hashes)
+    return BloomLevel([fill(keys.where(filter_number(F.col("key"), filters) == number)) for number in range(filters)], hashes)
 
 
 def build_cascade(universe: DataFrame, listed: DataFrame) -> list[BloomLevel]:

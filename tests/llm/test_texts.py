@@ -76,6 +76,16 @@ def test_cascade_corrects_false_positives(spark, monkeypatch):
     assert wrong.count() == 0
 
 
+def test_long_rule_lists_are_dealt_over_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_FILTER_BYTES", 1000)
+    monkeypatch.setattr(url_filter, "FIRST_HASHES", 5)
+    universe = spark.range(4000).selectExpr("concat('k', id) key")
+    levels = url_filter.build_cascade(universe, universe.where("key like 'k1%'"))
+    assert len(levels[0].filters) == 2 and len(levels) > 1
+    assert all(len(words) * 8 <= 1008 for level in levels for words in level.filters)
+    assert universe.where(url_filter.is_listed(levels, universe.key) != universe.key.startswith("k1")).count() == 0
+
+
 def test_article_without_template(spark):
     page = ("<nav><a>Menu</a></nav><article><h1>T&amp;t</h1><p><b>One<br><p>two\n three</p>"
             "<div class='comments'>me too</div></article><footer>end")
