@@ -50,6 +50,16 @@ def test_freshness_resumes_without_double_counting(spark, scratch):
     assert batch == {k: v[0] for k, v in got.items()}
 
 
+def test_freshness_streams_a_folder_named_like_a_file(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    folder = os.path.join(src, "snapshot_manifest.parquet")
+    for part, name in enumerate(("raw_standings_aa_20260501", "raw_standings_aa_20260502")):
+        land(spark, manifest(spark, [(name, "2026-05-03 07:00:00")]), folder, f"part-{part}")
+    FS.run_competition_freshness(spark, src, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [
+        ("aa", day("2026-05-02"), ts("2026-05-03 07:00:00"), 2)]
+
+
 def _response(fid, fetched, teams, wins=1.0):
     # Made-up feed response for the test.
     doc = {"children": [{"name": "G", "standings": {"entries": [
