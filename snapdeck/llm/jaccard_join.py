@@ -30,10 +30,12 @@ SEPARATORS = b" \t\n\r\x0b\x0c"
 
 #: Largest set over smallest set of a size band.
 BAND_RATIO = 4 / 3
-#: Partitions of the domain that are tried for a set that leaves a pair of thirds empty.
-SEEDS = 4
-#: Parts from which on the chance that two similar sets share empty pairs alone is below one in ten million.
+#: Parts, of all partitions tried, above which two similar sets miss each other with a chance below one in ten million.
 MANY_PARTS = 30
+#: Parts from which on a pair of thirds needs ``LEAST_SHINGLES`` to be a signature; one passage that many
+#: texts quote would connect them otherwise.
+SOME_PARTS = 10
+LEAST_SHINGLES = 3
 #: Shingles whose signatures are matched in one group, and that are compared in one block.
 GROUP_SHINGLES = 2**20
 #: Sets that are compared in one block.
@@ -87,7 +89,8 @@ class JaccardRule:
             if not differences:
                 continue  # only equal sets are linked
             parts = differences // 2 + 1
-            for seed in range(SEEDS):
+            least = LEAST_SHINGLES if parts >= SOME_PARTS else 1
+            for seed in range(1 + MANY_PARTS // parts):
                 spread = shingles if not seed else np.sort(mix(shingles + np.uint64(seed)))
                 # Thirds are ranges of the hash values, so each is a stretch of the sorted set.
                 borders = (np.arange(1, 3 * parts, dtype=np.float64) * (2.0**64 / (3 * parts))).astype(np.uint64)
@@ -95,16 +98,14 @@ class JaccardRule:
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(spread), dtype=np.uint64)))[cuts]
                 sums, counts = np.diff(sums).reshape(-1, 3), np.diff(cuts).reshape(-1, 3)
                 pairs = np.concatenate([sums[:, i] + sums[:, j] * np.uint64(3) for i, j in ((0, 1), (0, 2), (1, 2))])
-                full = np.concatenate([counts[:, i] + counts[:, j] > 0 for i, j in ((0, 1), (0, 2), (1, 2))])
+                full = np.concatenate([counts[:, i] + counts[:, j] >= least for i, j in ((0, 1), (0, 2), (1, 2))])
                 names = mix(np.arange(len(pairs), dtype=np.uint64) + np.uint64(first * 1_000_003 + seed))
                 every = mix(pairs ^ names)
-                # An empty pair says nothing.  If two similar sets share only such pairs, both have
-                # one, and both go on to the next partition; the last one keeps them.  Large sets
-                # have so many parts that similar ones share non-empty pairs as well.
-                if full.all() or parts > MANY_PARTS or seed == SEEDS - 1:
-                    found.append(every[full] if parts > MANY_PARTS else every)
-                    break
+                # An empty or tiny pair says little, and as a signature it would gather unrelated sets.  If
+                # two similar sets share only such pairs, both have one, and both go on to the next partition.
                 found.append(every[full])
+                if full.all():
+                    break
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
