@@ -28,6 +28,8 @@ DEFAULT_RULES = IngestRules()
 
 #: Slices in which the rows of one snapshot are joined.
 SNAPSHOT_SLICES = 32
+#: Entries up to which a list of snapshots grows by its slices.
+SLICE_ENTRIES = 32_000
 
 # Wording of the ingest failure message and of each rule line.
 FAILURE_HEADER = "❌ DATA VALIDATION FAILED:"
@@ -238,12 +240,19 @@ def approx_team_count(raw: DataFrame, rsd: float = 0.01,
                .agg(F.approx_count_distinct(spec.TEAM, rsd).cast("double").alias("approx_teams")))
 
 
+def slice_count(snapshots: DataFrame) -> Column:
+    """Slices of each listed snapshot: all for a short list, one for a long one."""
+    listed = snapshots.agg(F.count(F.lit(1))).scalar()
+    return F.greatest(F.lit(1), F.least(F.lit(SNAPSHOT_SLICES), F.lit(SLICE_ENTRIES) / listed)).cast("int")
+
+
 def snapshot_rows(raw: DataFrame, snapshots: DataFrame, how: str = "left_semi",
                   prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """Raw rows of the given snapshots, a table with ``snapshot_name`` once per snapshot.
 
     The rows of a snapshot are joined in slices, so a very large one is spread over
-    tasks when the list is too long to broadcast.  A stored raw table is read only from
+    tasks without a broadcast.  The longer the list, the fewer the slices: it has an entry for
+    each, and one snapshot of very many is a small share.  A stored raw table is read only from
     the first to the last wanted day; names without a readable date have no day.
     """
     if spec.RAW_PARTITION in raw.columns:
@@ -251,8 +260,9 @@ def snapshot_rows(raw: DataFrame, snapshots: DataFrame, how: str = "left_semi",
         least, greatest = (snapshots.agg(end(day)).scalar() for end in (F.min, F.max))
         stored = F.col(spec.RAW_PARTITION)
         raw = raw.filter(((stored >= least) & (stored <= greatest)) | stored.isNull()).drop(spec.RAW_PARTITION)
-    sliced = raw.withColumn("slice", F.pmod(F.xxhash64(spec.TEAM), F.lit(SNAPSHOT_SLICES)).cast("int"))
-    wanted = snapshots.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SNAPSHOT_SLICES - 1))))
+    slices = slice_count(snapshots)
+    sliced = raw.withColumn("slice", F.pmod(F.xxhash64(spec.TEAM), slices).cast("int"))
+    wanted = snapshots.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.join(wanted, ["snapshot_name", "slice"], how).drop("slice")
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdeck import queries, spec
-from snapdeck.operators.quality import snapshot_rows
+from snapdeck.operators.quality import slice_count, snapshot_rows
 from snapdeck.plans import load as L
 from snapdeck.plans.ingest import replace_snapshots
 from snapdeck.sources.tables import read_raw
@@ -131,3 +131,8 @@ def test_one_large_snapshot_is_joined_in_many_tasks(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
+def test_a_long_list_of_snapshots_is_not_multiplied(spark):
+    for names, slices in ((1, 32), (4000, 8), (40_000, 1)):
+        assert spark.range(1).select(slice_count(spark.range(names))).first()[0] == slices
