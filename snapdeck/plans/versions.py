@@ -12,7 +12,7 @@ from snapdeck.functions.names import name_date
 from snapdeck.functions.values import timestamp_value
 from snapdeck.operators.quality import snapshot_profiles, snapshot_rows
 from snapdeck.session import work_folder
-from snapdeck.sources.tables import overwrite_partitions, read_or_empty, stage
+from snapdeck.sources.tables import overwrite_partitions, read_or_empty, stage, stage_counted
 from snapdeck.spec import SNAPSHOT_PREFIX
 
 KEYS = ("snapshot_name", spec.TEAM)
@@ -48,13 +48,16 @@ def standings_versions(fact: DataFrame, raw: DataFrame, manifest: DataFrame, com
                   .select(*KEYS, F.col("valid_to").alias("at"), F.lit(None).alias("standing"))]
     known = reduce(DataFrame.unionAll, known)
     current = snapshot_rows(raw, passed, prefix=prefix).select(*KEYS, now.alias("at"), values)
-    dropped = (snapshot_rows(known.select(*KEYS).distinct(), passed, prefix=prefix)
-               .join(current.select(*KEYS), [*KEYS], "left_anti")
-               .select(*KEYS, now.alias("at"), F.lit(None).alias("standing")))
+    # Teams of passing snapshots end now, unless raw still lists them.
+    held = fact.select(*KEYS) if earlier is None else fact.select(*KEYS).unionAll(earlier.select(*KEYS))
+    ends = snapshot_rows(held, passed, prefix=prefix).select(*KEYS, now.alias("at"), F.lit(None).alias("standing"))
+    events = (known.withColumn("source", F.lit("known")).unionAll(current.withColumn("source", F.lit("raw")))
+              .unionAll(ends.withColumn("source", F.lit("end")))
+              .withColumn("listed", F.max(F.col("source") == "raw").over(Window.partitionBy(*KEYS)))
+              .where((F.col("source") != "end") | ~F.col("listed")).drop("source", "listed"))
 
     # The end of a version comes before what begins at the same time.
     team = Window.partitionBy(*KEYS).orderBy("at", F.col("standing").isNotNull(), "standing")
-    events = known.unionAll(current).unionAll(dropped)
     changed = (events.withColumn("first", F.row_number().over(team) == 1)
                .withColumn("before", F.lag("standing").over(team))
                .where(F.col("first") | ~F.col("standing").eqNullSafe(F.col("before"))))
@@ -71,8 +74,9 @@ def record_versions(spark: SparkSession, fact: DataFrame, raw: DataFrame, manife
     found = stage(standings_versions(fact, raw, manifest, competitions, loaded_at, stored, prefix)
                   .withColumn(spec.RAW_PARTITION, name_date("snapshot_name", prefix)), work_folder(spark, "versions"))
     new = found.select(*VERSION_COLUMNS).exceptAll(stored)
-    days = new.select(name_date("snapshot_name", prefix).alias("day")).distinct()
+    days, counts = stage_counted(new.select(name_date("snapshot_name", prefix).alias("day")).distinct(),
+                                 work_folder(spark, "version-days"))
     changed = found.join(days, F.col(spec.RAW_PARTITION).eqNullSafe(F.col("day")), "left_semi")
-    if new.head(1):
+    if counts["rows"]:
         overwrite_partitions(changed, history_path, spec.RAW_PARTITION, KEYS)
     return read_or_empty(spark, history_path, VERSION_SCHEMA, VERSION_COLUMNS)

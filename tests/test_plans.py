@@ -14,7 +14,8 @@ from snapdeck import queries, spec
 from snapdeck.operators.quality import slice_count, snapshot_rows
 from snapdeck.plans import load as L
 from snapdeck.plans.ingest import replace_snapshots
-from snapdeck.sources.tables import read_raw
+from snapdeck.plans.versions import standings_versions
+from snapdeck.sources.tables import read_raw, read_table
 from tests.builders import competitions, manifest, raw, snapshot, ts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -136,3 +137,9 @@ def test_one_large_snapshot_is_joined_in_many_tasks(spark):
 def test_a_long_list_of_snapshots_is_not_multiplied(spark):
     for names, slices in ((1, 32), (4000, 8), (40_000, 1)):
         assert spark.range(1).select(slice_count(spark.range(names))).first()[0] == slices
+
+
+def test_versions_compare_teams_without_a_join(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = [read_table(spark, folder, n) for n in ("standings_fact", "raw_standings", "snapshot_manifest", "competitions")]
+    assert not re.search(r"Join.*Team", plan_text(standings_versions(*tables)))
