@@ -242,7 +242,7 @@ def approx_team_count(raw: DataFrame, rsd: float = 0.01,
 
 def slice_count(snapshots: DataFrame) -> Column:
     """Slices of each listed snapshot: all for a short list, one for a long one."""
-    listed = snapshots.agg(F.count(F.lit(1))).scalar()
+    listed = F.greatest(F.lit(1), snapshots.agg(F.count(F.lit(1))).scalar())
     return F.greatest(F.lit(1), F.least(F.lit(SNAPSHOT_SLICES), F.lit(SLICE_ENTRIES) / listed)).cast("int")
 
 

@@ -135,7 +135,7 @@ def test_one_large_snapshot_is_joined_in_many_tasks(spark):
 
 
 def test_a_long_list_of_snapshots_is_not_multiplied(spark):
-    for names, slices in ((1, 32), (4000, 8), (40_000, 1)):
+    for names, slices in ((0, 32), (1, 32), (4000, 8), (40_000, 1)):
         assert spark.range(1).select(slice_count(spark.range(names))).first()[0] == slices
 
 
